@@ -9,6 +9,7 @@ returned by :func:`parse_document`, inside the JVM.
 
 from __future__ import annotations
 
+import functools
 import json
 
 import pandas as pd
@@ -30,15 +31,19 @@ def _is_object(text: str | None) -> bool:
     return isinstance(value, dict)
 
 
-@F.pandas_udf("boolean")
 def _is_object_batch(bodies: pd.Series) -> pd.Series:
     return bodies.map(_is_object).astype(bool)
 
 
+@functools.cache
+def _is_object_udf():
+    return F.pandas_udf(_is_object_batch, "boolean")
+
+
 def is_json_object(text: str | Column) -> Column:
     """True when ``text`` is one complete, well-formed JSON object (``{}`` included)."""
     text = F.col(text) if isinstance(text, str) else text
-    return _is_object_batch(text)
+    return _is_object_udf()(text)
 
 
 def parse_document(text: str | Column) -> Column:

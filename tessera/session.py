@@ -18,6 +18,7 @@ OUTPUT_ROOT_CONF = "spark.tessera.outputRoot"
 # Settings every tessera job expects; sizes stay under the control of the caller.
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
