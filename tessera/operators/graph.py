@@ -58,7 +58,7 @@ def pagerank(
     iterations: int | None = 20,
     tolerance: float | None = None,
     max_iterations: int = 10_000,
-    checkpoint_every: int = 5,
+    checkpoint_every: int = 1,
 ) -> DataFrame:
     """Damped PageRank with the rank of dangling nodes spread over all nodes.
 
@@ -67,21 +67,32 @@ def pagerank(
     ``iterations`` steps, or, when ``tolerance`` is given, until the L1 change of a
     step falls below it (an error after ``max_iterations`` steps). Returns
     ``(node, rank)``.
+
+    Every node also gets a zero-weight link to itself, so one join of links with
+    ranks and one aggregation per target produce every node's new rank together with
+    its previous rank and dangling flag: a step is a single shuffle of partial sums.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = edges.select("src", "dst", "weight").persist(StorageLevel.MEMORY_AND_DISK)
     sources = edges.select(F.col("src").alias("node")).distinct().withColumn("_has_out", F.lit(True))
-    state = (
-        nodes.select("node")
-        .join(sources, "node", "left")
-        .select("node", F.col("_has_out").isNull().alias("dangling"))
+    state = nodes.select("node").join(sources, "node", "left").select(
+        "node", F.col("_has_out").isNull().alias("dangling")
+    )
+    self_links = state.select(
+        F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("weight"), F.lit(True).alias("_self")
+    )
+    links = (
+        edges.select("src", "dst", "weight", F.lit(False).alias("_self"))
+        .unionByName(self_links)
+        .repartition("src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    n = state.count()
+    ranks = state.checkpoint(eager=True)
+    n = ranks.count()
     if n == 0:
-        edges.unpersist()
-        return state.select("node", F.lit(None).cast("double").alias("rank"))
-    ranks = state.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
+        links.unpersist()
+        return ranks.select("node", F.lit(None).cast("double").alias("rank"))
+    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
     dangling_mass = 1.0 * ranks.filter("dangling").count() / n
     d = float(damping)
     step = 0
@@ -91,14 +102,13 @@ def pagerank(
             break
         if step >= max_iterations:
             raise RuntimeError(f"PageRank did not converge within {max_iterations} iterations")
-        incoming = (
-            edges.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("weight") * F.col("rank")).alias("_in"))
-        )
         base = F.lit((1.0 - d) / n + d * dangling_mass / n)
-        new_rank: Column = base + F.lit(d) * F.coalesce(F.col("_in"), F.lit(0.0))
-        nxt = ranks.join(incoming, "node", "left").select("node", "dangling", new_rank.alias("rank"), F.col("rank").alias("_prev"))
+        joined = links.join(ranks.select(F.col("node").alias("src"), "rank", "dangling"), "src")
+        nxt = joined.groupBy(F.col("dst").alias("node")).agg(
+            (base + F.lit(d) * F.sum(F.col("weight") * F.col("rank"))).alias("rank"),
+            F.max(F.when(F.col("_self"), F.col("rank"))).alias("_prev"),
+            F.max(F.when(F.col("_self"), F.col("dangling"))).alias("dangling"),
+        )
         step += 1
         if step % checkpoint_every == 0:
             nxt = nxt.checkpoint(eager=True)
@@ -113,9 +123,9 @@ def pagerank(
         if previous is not None:
             previous.unpersist()
         previous = nxt
-        ranks = nxt.drop("_prev")
+        ranks = nxt.select("node", "rank", "dangling")
         log.info("pagerank step %d: L1 change %.3e", step, change)
         if tolerance is not None and change < tolerance:
             break
-    edges.unpersist()
+    links.unpersist()
     return ranks.select("node", "rank")
