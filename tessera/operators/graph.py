@@ -3,8 +3,8 @@
 PageRank iterates joins and aggregations: each step joins the edges with the current
 ranks on the source, sums contributions per target (combined on the map side, so a
 popular target costs one partial row per task) and adds the teleport and dangling
-terms. Ranks are persisted every step and checkpointed every few steps, so lineage
-stays short and a lost executor recomputes at most a few steps.
+terms. Each step's ranks are checkpointed to the session's checkpoint folder, so the
+lineage stays one step long and a lost executor recomputes at most one step.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_dir
@@ -58,7 +58,6 @@ def pagerank(
     iterations: int | None = 20,
     tolerance: float | None = None,
     max_iterations: int = 10_000,
-    checkpoint_every: int = 1,
 ) -> DataFrame:
     """Damped PageRank with the rank of dangling nodes spread over all nodes.
 
@@ -70,7 +69,10 @@ def pagerank(
 
     Every node also gets a zero-weight link to itself, so one join of links with
     ranks and one aggregation per target produce every node's new rank together with
-    its previous rank and dangling flag: a step is a single shuffle of partial sums.
+    its previous rank and dangling flag. Each step's ranks are checkpointed to the
+    session's checkpoint folder, which keeps the lineage one step long; the step's
+    dangling mass and L1 change are observed while checkpointing, so a step costs
+    one job.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -78,6 +80,11 @@ def pagerank(
     state = nodes.select("node").join(sources, "node", "left").select(
         "node", F.col("_has_out").isNull().alias("dangling")
     )
+    state = state.checkpoint(eager=True)
+    counts = state.agg(F.count(F.lit(1)).alias("n"), F.count_if("dangling").alias("dangling")).first()
+    n, dangling_nodes = int(counts["n"]), int(counts["dangling"])
+    if n == 0:
+        return state.select("node", F.lit(None).cast("double").alias("rank"))
     self_links = state.select(
         F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("weight"), F.lit(True).alias("_self")
     )
@@ -87,16 +94,10 @@ def pagerank(
         .repartition("src")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    ranks = state.checkpoint(eager=True)
-    n = ranks.count()
-    if n == 0:
-        links.unpersist()
-        return ranks.select("node", F.lit(None).cast("double").alias("rank"))
-    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
-    dangling_mass = 1.0 * ranks.filter("dangling").count() / n
+    ranks = state.withColumn("rank", F.lit(1.0 / n))
+    dangling_mass = dangling_nodes / n
     d = float(damping)
     step = 0
-    previous: DataFrame | None = None
     while True:
         if tolerance is None and iterations is not None and step >= iterations:
             break
@@ -110,20 +111,16 @@ def pagerank(
             F.max(F.when(F.col("_self"), F.col("dangling"))).alias("dangling"),
         )
         step += 1
-        if step % checkpoint_every == 0:
-            nxt = nxt.checkpoint(eager=True)
-        else:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        totals = nxt.agg(
+        observed = Observation(f"pagerank_step_{step}")
+        nxt = nxt.observe(
+            observed,
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
             F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("change"),
-        ).first()
-        dangling_mass = float(totals["dangling"] or 0.0)
-        change = float(totals["change"] or 0.0)
-        if previous is not None:
-            previous.unpersist()
-        previous = nxt
-        ranks = nxt.select("node", "rank", "dangling")
+        )
+        ranks = nxt.select("node", "rank", "dangling").checkpoint(eager=True)
+        totals = observed.get
+        dangling_mass = float(totals.get("dangling") or 0.0)
+        change = float(totals.get("change") or 0.0)
         log.info("pagerank step %d: L1 change %.3e", step, change)
         if tolerance is not None and change < tolerance:
             break
