@@ -61,7 +61,8 @@ def guarded_correlation(x: Column, y: Column) -> Column:
     Rows must already be restricted to complete pairs.
     """
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # greatest and least skip nulls, so the clamp applies to defined values only.
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pearson(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:

@@ -35,7 +35,7 @@ def pearson_job(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 _PAIRS = "(SELECT x, y FROM observations WHERE x IS NOT NULL AND y IS NOT NULL)"
-_R = "greatest(-1.0, least(1.0, CASE WHEN stddev_pop(x) = 0 OR stddev_pop(y) = 0 THEN NULL ELSE covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END))"
+_R = "CASE WHEN stddev_pop(x) = 0 OR stddev_pop(y) = 0 THEN NULL ELSE greatest(-1.0, least(1.0, covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)))) END"
 
 PEARSON_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS n, avg(x) AS mean_x, avg(y) AS mean_y, {_R} AS r FROM {_PAIRS}
@@ -73,12 +73,12 @@ def pearson_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PEARSON_BY_SERIES_SQL = """
 SELECT series, CAST(count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS BIGINT) AS n,
-  greatest(-1.0, least(1.0, CASE
+  CASE
     WHEN stddev_pop(x) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) = 0
       OR stddev_pop(y) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) = 0 THEN NULL
-    ELSE covar_pop(x, y) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL)
+    ELSE greatest(-1.0, least(1.0, covar_pop(x, y) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL)
          / (stddev_pop(x) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL)
-            * stddev_pop(y) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL)) END)) AS r
+            * stddev_pop(y) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL)))) END AS r
 FROM observations GROUP BY series
 """
 

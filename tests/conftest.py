@@ -45,8 +45,9 @@ def table_dir(spark, tmp_path):
     """Write small tables as ``<dir>/<name>.parquet`` for the jobs that read a data folder."""
 
     def make(**tables) -> str:
+        folder = tempfile.mkdtemp(prefix="tables-", dir=str(tmp_path))
         for name, (rows, schema) in tables.items():
-            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
-        return str(tmp_path)
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        return folder
 
     return make

@@ -138,10 +138,10 @@ def test_sampled_word_count_is_deterministic_and_close(spark, sf_small):
 
 
 def test_word_count_job_writes_four_sorted_hash_files(spark, sf_small, tmp_path):
-    back = text_jobs.word_count_job(spark, sf_small, output_dir=str(tmp_path))
+    back = text_jobs.word_count_job(spark, sf_small, output_dir=str(tmp_path / "out"))
     exact = sorted(map(tuple, text_jobs.delimiter_word_counts(spark, sf_small).collect()))
     assert sorted(map(tuple, back.collect())) == exact
-    (run,) = [p for p in tmp_path.iterdir()]
+    (run,) = [p for p in (tmp_path / "out").iterdir()]
     assert run.name.startswith("wc-")
     parts = sorted(p for p in run.iterdir() if p.name.startswith("part-"))
     assert len(parts) == 4
@@ -154,12 +154,12 @@ def test_word_count_job_writes_four_sorted_hash_files(spark, sf_small, tmp_path)
 
 
 def test_ranked_job_files_do_not_overlap(spark, sf_small, tmp_path):
-    ranked = text_jobs.ranked_word_count_job(spark, sf_small, output_dir=str(tmp_path))
+    ranked = text_jobs.ranked_word_count_job(spark, sf_small, output_dir=str(tmp_path / "out"))
     rows = sorted(ranked.collect(), key=lambda r: r["rank"])
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
     expected = sorted(((-r["count"], r["word"]) for r in rows))
     assert [(-r["count"], r["word"]) for r in rows] == expected
-    (run,) = [p for p in tmp_path.iterdir()]
+    (run,) = [p for p in (tmp_path / "out").iterdir()]
     lines = []
     ranges = []
     for part in sorted((run / "sorted").glob("part-*")):
