@@ -104,7 +104,10 @@ def pagerank(
         if step >= max_iterations:
             raise RuntimeError(f"PageRank did not converge within {max_iterations} iterations")
         base = F.lit((1.0 - d) / n + d * dangling_mass / n)
-        joined = links.join(ranks.select(F.col("node").alias("src"), "rank", "dangling"), "src")
+        # Build a hash table of each partition's ranks and stream the cached links
+        # through it: the links, partitioned by source once, are never re-sorted.
+        current = ranks.select(F.col("node").alias("src"), "rank", "dangling").hint("shuffle_hash")
+        joined = links.join(current, "src")
         nxt = joined.groupBy(F.col("dst").alias("node")).agg(
             (base + F.lit(d) * F.sum(F.col("weight") * F.col("rank"))).alias("rank"),
             F.max(F.when(F.col("_self"), F.col("rank"))).alias("_prev"),

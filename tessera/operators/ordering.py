@@ -2,9 +2,9 @@
 
 * :func:`range_sorted` lays rows out in ``n`` non-overlapping, internally sorted
   ranges, the layout of a total-order sort.
-* :func:`with_global_position` numbers such a layout 1..N without moving all rows to
-  one task: it counts rows per range, turns the counts into offsets (one row per
-  range) and adds each row's index inside its range.
+* :func:`with_global_position` numbers rows 1..N in sorted order without moving all
+  rows to one task: it buckets rows by quantiles of the leading key, turns bucket
+  sizes into offsets (one row per bucket) and numbers rows inside each bucket.
 * :func:`secondary_sort` puts every group in one partition, sorted inside.
 * :func:`prefix_max_before` gives, for each row, the maximum of a value over all rows
   that come strictly earlier, using buckets of the ordering column instead of a
@@ -16,7 +16,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,32 +44,51 @@ def range_sorted(
     return df.repartitionByRange(n, *keys).sortWithinPartitions(*_cols(order))
 
 
+def _bucket_of(key: Column, bounds: list[float]) -> Column:
+    """Number of ``bounds`` at or below ``key``, as a balanced tree of comparisons."""
+
+    def pick(lo: int, hi: int) -> Column:
+        # Answer lies in [lo, hi]; bounds[lo:hi] decide it.
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key >= F.lit(bounds[mid]), pick(mid + 1, hi)).otherwise(pick(lo, mid))
+
+    return pick(0, len(bounds))
+
+
 def with_global_position(
     df: DataFrame,
+    leading_key: Column,
     order: Sequence[str | Column],
     name: str = "position",
     partitions: int | None = None,
-    range_keys: Sequence[str | Column] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Range-sorted rows with ``name`` = 1-based position in ``order``.
-
-    Returns the numbered frame and the persisted ranges it reads. The ranges are
-    persisted so that the per-range counts and the numbered rows come from the same
-    partitions; unpersist the second frame once the outputs are written. Rows that
-    tie on every ``order`` column must be identical for positions to be unambiguous.
+) -> DataFrame:
+    """Rows laid out in non-overlapping sorted ranges, with ``name`` = 1-based position.
+
+    ``leading_key`` is a numeric column that ascends with ``order`` (for example
+    ``-count`` for a descending count, or ``unix_micros(ts)``); ``order`` is the full
+    sort order. Approximate quantiles of the leading key (``partitions - 1`` numbers
+    on the driver) split rows into buckets by a pure function of the key, so every
+    pass over the input assigns the same bucket. Bucket sizes come from a partial
+    aggregation (one row per bucket, broadcast as offsets); rows are range-partitioned
+    on the bucket and numbered by a window inside each bucket, which reuses that
+    partitioning and sort. Rows with equal leading keys share a bucket, so the ranges
+    of the leading key never overlap between partitions.
     """
-    ranged = range_sorted(df, order, partitions, range_keys)
-    ranged = ranged.withColumn("_range", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
-    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per range: the number of ranges bounds this frame, so it is broadcast.
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    index_in_range = F.col("_row") - F.shiftleft(F.col("_range").cast("long"), 33)
-    numbered = ranged.join(F.broadcast(offsets), "_range").withColumn(
-        name, (F.col("_offset") + index_in_range + F.lit(1)).cast("long")
-    )
-    return numbered.drop("_range", "_row", "_offset"), ranged
+    n = partitions or default_partitions(df)
+    keyed = df.withColumn("_key", leading_key)
+    probabilities = [i / n for i in range(1, n)]
+    bounds = sorted(set(keyed.stat.approxQuantile("_key", probabilities, 0.001))) if n > 1 else []
+    bucketed = keyed.withColumn("_bucket", _bucket_of(F.col("_key"), bounds)).drop("_key")
+    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    # At most ``partitions`` rows: one per bucket.
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    laid_out = bucketed.repartitionByRange(len(bounds) + 1, "_bucket").sortWithinPartitions("_bucket", *_cols(order))
+    within = Window.partitionBy("_bucket").orderBy(*_cols(order))
+    numbered = laid_out.withColumn("_n", F.row_number().over(within)).join(F.broadcast(offsets), "_bucket")
+    return numbered.withColumn(name, (F.col("_offset") + F.col("_n")).cast("long")).drop("_bucket", "_n", "_offset")
 
 
 def secondary_sort(

@@ -42,32 +42,33 @@ def calendar_date_ok(year: Column, month: Column, day: Column) -> Column:
     return ym_ok & day.between(F.lit(1), days_in_month)
 
 
+# A valid reading: exactly four fields between runs of commas and spaces, the first
+# three unsigned integers (year, month, day) and the last an optionally negative one.
+SENSOR_LINE = r"^[, ]*([0-9]+)[, ]+([0-9]+)[, ]+([0-9]+)[, ]+(-?[0-9]+)[, ]*\z"
+
+
 def sensor_readings(lines: DataFrame, text: str = "line", keep: tuple[str, ...] = ("line_id", "station_id")) -> DataFrame:
     """Parse ``year, month, day, value`` lines, flagging each row ``valid``.
 
     Fields are the runs of characters other than commas and spaces. A line is valid
     with exactly four fields, all decimal integers (the value may be negative), that
-    form a real calendar date. Invalid rows keep their raw ``text`` and null fields.
+    form a real calendar date. One anchored pattern checks the shape and yields the
+    fields, which keeps the generated code small. Invalid rows keep their raw
+    ``text`` and null fields.
     """
-    fields = F.regexp_extract_all(F.col(text), F.lit("[^, ]+"), 0)
+    line = F.col(text)
+    shaped = line.rlike(SENSOR_LINE)
     parsed = lines.select(
         *keep,
-        F.col(text),
-        F.size(fields).alias("_n"),
-        integer_or_null(F.get(fields, 0), signed=False, type_name="int").alias("_y"),
-        integer_or_null(F.get(fields, 1), signed=False, type_name="int").alias("_m"),
-        integer_or_null(F.get(fields, 2), signed=False, type_name="int").alias("_d"),
-        integer_or_null(F.get(fields, 3), signed=True, type_name="long").alias("_v"),
+        line,
+        F.when(shaped, F.regexp_extract(line, SENSOR_LINE, 1).try_cast("int")).alias("_y"),
+        F.when(shaped, F.regexp_extract(line, SENSOR_LINE, 2).try_cast("int")).alias("_m"),
+        F.when(shaped, F.regexp_extract(line, SENSOR_LINE, 3).try_cast("int")).alias("_d"),
+        F.when(shaped, F.regexp_extract(line, SENSOR_LINE, 4).try_cast("long")).alias("_v"),
     )
-    valid = (
-        (F.col("_n") == 4)
-        & F.col("_y").isNotNull()
-        & F.col("_m").isNotNull()
-        & F.col("_d").isNotNull()
-        & F.col("_v").isNotNull()
-        & calendar_date_ok(F.col("_y"), F.col("_m"), F.col("_d"))
-    )
-    flagged = parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    complete = F.col("_y").isNotNull() & F.col("_m").isNotNull() & F.col("_d").isNotNull() & F.col("_v").isNotNull()
+    valid = F.coalesce(complete & calendar_date_ok(F.col("_y"), F.col("_m"), F.col("_d")), F.lit(False))
+    flagged = parsed.withColumn("valid", valid)
 
     def typed(c: str, name: str) -> Column:
         return F.when(F.col("valid"), F.col(c)).alias(name)
@@ -82,24 +83,33 @@ def year_month(year: Column, month: Column) -> Column:
     return F.format_string("%04d-%02d", year, month)
 
 
+# Tagged lines: fields split at commas and trimmed of spaces; the tag ignores case.
+MATRIX_CELL = r"^ *[Mm] *, *(-?[0-9]+) *, *(-?[0-9]+) *, *(-?[0-9]+) *\z"
+VECTOR_ENTRY = r"^ *[Vv] *, *(-?[0-9]+) *, *(-?[0-9]+) *\z"
+
+
 def matrix_vector_entries(lines: DataFrame, text: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Tagged ``M,i,j,value`` and ``V,j,value`` lines as ``kind, i, j, value``.
 
     Fields are split at commas and trimmed of spaces; the tag ignores case. Lines of
-    another tag or shape, blank lines and non-integer fields give no row.
+    another tag or shape, blank lines and non-integer (or out-of-range) fields give
+    no row.
     """
-    fields = F.split(F.trim(F.col(text)), " *, *")
-    tag = F.upper(F.get(fields, 0))
-    f1, f2, f3 = (integer_or_null(F.get(fields, n)) for n in (1, 2, 3))
-    n = F.size(fields)
-    is_cell = (tag == "M") & (n == 4) & f1.isNotNull() & f2.isNotNull() & f3.isNotNull()
-    is_entry = (tag == "V") & (n == 3) & f1.isNotNull() & f2.isNotNull()
-    kind = F.when(is_cell, F.lit("M")).when(is_entry, F.lit("V"))
+    line = F.col(text)
+
+    def group(pattern: str, n: int) -> Column:
+        return F.regexp_extract(line, pattern, n).try_cast("long")
+
+    is_cell, is_entry = line.rlike(MATRIX_CELL), line.rlike(VECTOR_ENTRY)
     parsed = lines.select(
         *keep,
-        kind.alias("kind"),
-        F.when(is_cell, f1).alias("i"),
-        F.when(is_cell, f2).when(is_entry, f1).alias("j"),
-        F.when(is_cell, f3).when(is_entry, f2).alias("value"),
+        F.when(is_cell, F.lit("M")).when(is_entry, F.lit("V")).alias("kind"),
+        F.when(is_cell, group(MATRIX_CELL, 1)).alias("i"),
+        F.when(is_cell, group(MATRIX_CELL, 2)).when(is_entry, group(VECTOR_ENTRY, 1)).alias("j"),
+        F.when(is_cell, group(MATRIX_CELL, 3)).when(is_entry, group(VECTOR_ENTRY, 2)).alias("value"),
+    )
+    complete = (
+        ((F.col("kind") == "M") & F.col("i").isNotNull() & F.col("j").isNotNull() & F.col("value").isNotNull())
+        | ((F.col("kind") == "V") & F.col("j").isNotNull() & F.col("value").isNotNull())
     )
-    return parsed.filter(F.col("kind").isNotNull())
+    return parsed.filter(complete)

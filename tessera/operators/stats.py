@@ -105,3 +105,17 @@ def hit_ratio(df: DataFrame, hit: Column, scale: float = 1.0, name: str = "ratio
     return df.agg(F.count(F.lit(1)).cast("long").alias("n"), F.count_if(hit).cast("long").alias("hits")).withColumn(
         name, F.try_divide(F.lit(scale) * F.col("hits"), F.col("n"))
     )
+
+
+def union_sum(frames: Sequence[DataFrame], key: str, value: str) -> DataFrame:
+    """Stack keyed frames (UNION ALL by column name) and sum ``value`` per ``key``.
+
+    Each input is combined on the map side before the shuffle, so stacking adds no
+    extra exchange.
+    """
+    if not frames:
+        raise ValueError("union_sum needs at least one frame")
+    stacked = frames[0].select(key, value)
+    for frame in frames[1:]:
+        stacked = stacked.unionByName(frame.select(key, value))
+    return stacked.groupBy(key).agg(F.sum(value).alias(value))

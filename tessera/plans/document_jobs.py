@@ -82,3 +82,34 @@ def professors_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _docs(spark, data_dir).filter(F.col("coll") == F.lit("professors"))
     valid = documents.with_validity(docs).filter(F.col("valid"))
     return documents.professor_fields(valid)
+
+
+def _typed(path: str, kind: str) -> str:
+    value = f"json_extract(j, '{path}')"
+    text = f"json_extract_string(j, '{path}')"
+    t = f"json_type(j, '{path}')"
+    if kind == "string":
+        return f"CASE WHEN {t} = 'VARCHAR' THEN {text} END"
+    if kind == "long":
+        return (
+            f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({value} AS BIGINT) "
+            f"WHEN {t} = 'DOUBLE' AND CAST({value} AS DOUBLE) = floor(CAST({value} AS DOUBLE)) THEN TRY_CAST(CAST({value} AS DOUBLE) AS BIGINT) END"
+        )
+    raise ValueError(kind)
+
+
+PROFESSORS_SQL = f"""
+WITH d AS (
+  SELECT doc_id, CAST(body AS JSON) AS j FROM uni_docs
+  WHERE coll = 'professors' AND json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END::JSON) = 'OBJECT')
+SELECT doc_id,
+  CASE WHEN json_exists(j, '$.Name') THEN {_typed('$.Name', 'string')} ELSE {_typed('$.name', 'string')} END AS name,
+  {_typed('$.rank', 'string')} AS rank,
+  coalesce({_typed('$.room', 'long')},
+           CASE WHEN regexp_full_match({_typed('$.room', 'string')}, '[0-9]+') THEN TRY_CAST({_typed('$.room', 'string')} AS BIGINT) END) AS room,
+  {_typed('$.office.building', 'string')} AS building,
+  {_typed('$.office.floor', 'long')} AS floor,
+  CASE WHEN json_type(j, '$.courses') = 'ARRAY' THEN TRY_CAST(json_extract(j, '$.courses') AS BIGINT[]) END AS courses,
+  {_typed('$.faculty', 'string')} AS faculty
+FROM d
+"""

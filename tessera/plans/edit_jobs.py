@@ -17,17 +17,16 @@ def total_order_sort_edits(
 ) -> DataFrame:
     """Every stored edit with ``seq``, its 1-based position by ``(ts, event_id)``.
 
-    Rows are range-partitioned on ``(ts, event_id)`` into ``partitions`` files whose
-    ranges do not overlap and are sorted inside; identical repeated rows share a key
-    and sit next to each other. Written to ``<run>`` and returned from there.
+    Rows are range-partitioned on event time into at most ``partitions`` files whose
+    ``(ts, event_id)`` ranges do not overlap and are sorted inside; identical repeated
+    rows share a key and sit next to each other. Written to ``<run>`` and returned
+    from there.
     """
     run = new_run_dir(spark, "sorted_edits", output_dir)
     edits = read_table(spark, data_dir, "edit_events", EDIT_COLUMNS)
-    numbered, persisted = ordering.with_global_position(edits, [F.col("ts"), F.col("event_id")], "seq", partitions)
-    try:
-        numbered.select("seq", *EDIT_COLUMNS).write.mode("errorifexists").parquet(run)
-    finally:
-        persisted.unpersist()
+    order = [F.col("ts"), F.col("event_id")]
+    numbered = ordering.with_global_position(edits, F.unix_micros("ts"), order, "seq", partitions)
+    numbered.select("seq", *EDIT_COLUMNS).write.mode("errorifexists").parquet(run)
     return spark.read.parquet(run)
 
 

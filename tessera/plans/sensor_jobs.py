@@ -58,18 +58,19 @@ def secondary_sort_job(
 ) -> DataFrame:
     """Per calendar month, the readings in ascending order as one space-joined string.
 
-    Malformed lines are written to ``<out>/quarantine``; the months go to
-    ``<out>/sorted`` as ``year_month<TAB>readings`` in ``partitions`` files, each month
-    wholly in one file. ``<out>`` defaults to ``<output root>/secondary_sort`` and is
-    replaced on every run. Returns the rows read back from ``<out>/sorted``.
+    Malformed lines are written to ``<run>/quarantine``; the months go to
+    ``<run>/sorted`` as ``year_month<TAB>readings`` in ``partitions`` files, each month
+    wholly in one file. Every run writes a new ``<run>`` folder below ``output_dir``
+    (default ``<output root>/secondary_sort``), so earlier results are never removed.
+    Returns the rows read back from ``<run>/sorted``.
     """
-    out = (output_dir or f"{output_root(spark)}/secondary_sort").rstrip("/")
+    out = new_run_dir(spark, "secosort", output_dir or f"{output_root(spark)}/secondary_sort")
     parsed = _parsed(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        parsed.filter(~F.col("valid")).select("line_id", "line").write.mode("overwrite").parquet(f"{out}/quarantine")
+        parsed.filter(~F.col("valid")).select("line_id", "line").write.mode("errorifexists").parquet(f"{out}/quarantine")
         readings = parsed.filter("valid").select("value", records.year_month(F.col("year"), F.col("month")).alias("year_month"))
         months = ordering.sorted_group_values(readings, ["year_month"], "value", sep=" ", name="readings")
-        write_kv_text(months, f"{out}/sorted", "year_month", "readings", partitions, mode="overwrite")
+        write_kv_text(months, f"{out}/sorted", "year_month", "readings", partitions)
     finally:
         parsed.unpersist()
     return parse_tab_pair(read_text_values(spark, f"{out}/sorted"), "year_month", "readings", "string", "string", last_tab=False)

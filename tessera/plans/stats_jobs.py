@@ -35,10 +35,17 @@ def pearson_job(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 _PAIRS = "(SELECT x, y FROM observations WHERE x IS NOT NULL AND y IS NOT NULL)"
-_R = "CASE WHEN stddev_pop(x) = 0 OR stddev_pop(y) = 0 THEN NULL ELSE greatest(-1.0, least(1.0, covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)))) END"
+
+# Pearson's r from population covariance and deviations; null when undefined, and
+# only a defined value is clamped to [-1, 1].
+_CLAMP = "CASE WHEN r IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, r)) END"
 
 PEARSON_SQL = f"""
-SELECT CAST(count(*) AS BIGINT) AS n, avg(x) AS mean_x, avg(y) AS mean_y, {_R} AS r FROM {_PAIRS}
+SELECT n, mean_x, mean_y, {_CLAMP} AS r FROM (
+  SELECT CAST(count(*) AS BIGINT) AS n, avg(x) AS mean_x, avg(y) AS mean_y,
+         CASE WHEN stddev_pop(x) = 0 OR stddev_pop(y) = 0 THEN NULL
+              ELSE covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END AS r
+  FROM {_PAIRS})
 """
 
 
@@ -71,15 +78,16 @@ def pearson_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.pearson(_observations(spark, data_dir, "series", "x", "y"), "x", "y", by=("series",)).select("series", "n", "r")
 
 
-PEARSON_BY_SERIES_SQL = """
-SELECT series, CAST(count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS BIGINT) AS n,
-  CASE
-    WHEN stddev_pop(x) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) = 0
-      OR stddev_pop(y) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) = 0 THEN NULL
-    ELSE greatest(-1.0, least(1.0, covar_pop(x, y) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL)
-         / (stddev_pop(x) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL)
-            * stddev_pop(y) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL)))) END AS r
-FROM observations GROUP BY series
+PEARSON_BY_SERIES_SQL = f"""
+SELECT series, n, {_CLAMP} AS r FROM (
+  SELECT series, CAST(count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS BIGINT) AS n,
+    CASE
+      WHEN stddev_pop(x) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) = 0
+        OR stddev_pop(y) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) = 0 THEN NULL
+      ELSE covar_pop(x, y) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL)
+           / (stddev_pop(x) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL)
+              * stddev_pop(y) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL)) END AS r
+  FROM observations GROUP BY series)
 """
 
 # ---------------------------------------------------------------- sampling estimates

@@ -271,16 +271,18 @@ def ranked_word_count_job(
     run = new_run_dir(spark, "ranked_word_count", output_dir)
     write_sequence_file(delimiter_word_counts(spark, data_dir), f"{run}/counts", "word", "count")
     counts = read_sequence_file(spark, f"{run}/counts", "word", "count")
-    kept = text.frequent_terms(counts, min_count)
-    order = [F.col("count").desc(), F.col("word").asc()]
-    ranked, persisted = ordering.with_global_position(
-        kept, order, name="rank", partitions=partitions, range_keys=[F.col("count").desc()]
-    )
+    # The kept counts are read several times (quantiles, bucket sizes, layout); they
+    # hold one row per word, so they are persisted rather than read back each time.
+    kept = text.frequent_terms(counts, min_count).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        order = [F.col("count").desc(), F.col("word").asc()]
+        ranked = ordering.with_global_position(kept, -F.col("count"), order, name="rank", partitions=partitions)
+        ranked = ranked.select("count", "word", "rank").persist(StorageLevel.MEMORY_AND_DISK)
         write_sorted_text(ranked, f"{run}/sorted", F.concat_ws("\t", F.col("count").cast("string"), F.col("word")))
-        ranked.select("count", "word", "rank").write.mode("errorifexists").parquet(f"{run}/ranked")
+        ranked.write.mode("errorifexists").parquet(f"{run}/ranked")
+        ranked.unpersist()
     finally:
-        persisted.unpersist()
+        kept.unpersist()
     return spark.read.parquet(f"{run}/ranked")
 
 

@@ -144,3 +144,10 @@ def test_sampled_count_by_user_bounds(spark, odd_dir):
         assert e % 8 == 0
         assert abs(e - r["n"]) <= 6 * math.sqrt(7 * r["n"]) + 8 * (r["n"] - r["d"])
     assert None in est or all(r["user_name"] is not None for r in per_user)
+
+
+def test_union_sum_adds_per_key(spark):
+    a = spark.createDataFrame([("x", 1), ("y", 2)], "word string, count long")
+    b = spark.createDataFrame([("x", 5), ("z", 7), ("x", 1)], "word string, count long")
+    got = dict(map(tuple, stats.union_sum([a, b], "word", "count").collect()))
+    assert got == {"x": 7, "y": 2, "z": 7}

@@ -14,13 +14,23 @@ EDITS = "event_id long, ts timestamp, user_name string, page_title string, summa
 
 def test_global_position_matches_sorted_order(spark):
     df = spark.range(5000).select(((F.col("id") * 7919) % 613).alias("a"), F.col("id").alias("b"))
-    numbered, persisted = ordering.with_global_position(df, [F.col("a").desc(), F.col("b")], "pos", partitions=7)
+    numbered = ordering.with_global_position(df, -F.col("a"), [F.col("a").desc(), F.col("b")], "pos", partitions=7)
     rows = numbered.collect()
-    persisted.unpersist()
     expected = sorted((-r["a"], r["b"]) for r in rows)
     got = sorted(rows, key=lambda r: r["pos"])
     assert [r["pos"] for r in got] == list(range(1, 5001))
     assert [(-r["a"], r["b"]) for r in got] == expected
+    again = {(r["a"], r["b"]): r["pos"] for r in numbered.repartition(3).collect()}
+    assert again == {(r["a"], r["b"]): r["pos"] for r in rows}
+
+
+def test_global_position_with_one_partition_and_heavy_ties(spark):
+    df = spark.range(300).select((F.col("id") % 3).alias("a"), F.col("id").alias("b"))
+    for parts in (1, 4):
+        rows = ordering.with_global_position(df, F.col("a"), ["a", "b"], "pos", partitions=parts).collect()
+        got = [(r["a"], r["b"]) for r in sorted(rows, key=lambda r: r["pos"])]
+        assert got == sorted((r["a"], r["b"]) for r in rows)
+        assert sorted(r["pos"] for r in rows) == list(range(1, 301))
 
 
 def test_prefix_max_matches_brute_force(spark):

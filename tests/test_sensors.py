@@ -27,9 +27,10 @@ def test_odd_lines(spark, table_dir, tmp_path):
     d = _dir(table_dir, GOLDEN + ODD)
     got = dict(map(tuple, sensor_jobs.secondary_sort_job(spark, d, output_dir=str(tmp_path / "out")).collect()))
     assert got["2012-01"] == "-3 4 5 10 10 35 45 1000"
-    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    (run,) = list((tmp_path / "out").iterdir())
+    quarantine = spark.read.parquet(str(run / "quarantine"))
     assert sorted(r["line"] for r in quarantine.collect()) == sorted(["2012, 02, 30, 1", "2012, 01, 08, n/a", "", "2012, 01, 09", "2012, 01, 09, 1.5"])
-    files = sorted((tmp_path / "out" / "sorted").glob("part-*"))
+    files = sorted((run / "sorted").glob("part-*"))
     assert len(files) == 2
     months_per_file = [{line.split("\t")[0] for line in f.read_text().splitlines()} for f in files]
     assert not (months_per_file[0] & months_per_file[1])
@@ -73,5 +74,5 @@ def test_station_months_merge_to_monthly_values(spark, table_dir, tmp_path):
     for r in stations:
         assert r["readings"] == sorted(r["readings"])
         merged.setdefault(r["year_month"], []).extend(r["readings"])
-    monthly = dict(map(tuple, sensor_jobs.secondary_sort_job(spark, d, output_dir=str(tmp_path / "out")).collect()))
+    monthly = dict(map(tuple, sensor_jobs.secondary_sort_job(spark, d, output_dir=str(tmp_path / "out2")).collect()))
     assert {m: " ".join(map(str, sorted(v))) for m, v in merged.items()} == monthly
