@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.tokens import delimiter_tokens, word_tokens, word_tokens_keep_empty
+from tessera.functions.tokens import word_tokens, word_tokens_keep_empty
 from tessera.operators import ordering, text
 from tessera.session import new_run_dir
 from tessera.sources.sequence import read_sequence_file, write_sequence_file
