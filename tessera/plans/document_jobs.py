@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,19 +19,17 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _checked(spark: SparkSession, data_dir: str, run: str, collection: str | None) -> DataFrame:
     """Validate the documents once, quarantine the invalid ones and return the checked rows.
 
-    The checked rows are written to ``<run>/checked``; ``<run>/quarantine`` gets the
-    ``doc_id`` and raw ``body`` of every invalid document.
+    The checked rows are written to ``<run>/checked``, so the validity check runs once;
+    ``<run>/quarantine`` then gets the ``doc_id`` and raw ``body`` of every invalid
+    document from the stored table.
     """
     docs = _docs(spark, data_dir)
     if collection is not None:
         docs = docs.filter(F.col("coll") == F.lit(collection))
-    checked = documents.with_validity(docs).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        checked.filter(~F.col("valid")).select("doc_id", "body").write.mode("errorifexists").parquet(f"{run}/quarantine")
-        checked.write.mode("errorifexists").parquet(f"{run}/checked")
-    finally:
-        checked.unpersist()
-    return spark.read.parquet(f"{run}/checked")
+    documents.with_validity(docs).write.mode("errorifexists").parquet(f"{run}/checked")
+    checked = spark.read.parquet(f"{run}/checked")
+    checked.filter(~F.col("valid")).select("doc_id", "body").write.mode("errorifexists").parquet(f"{run}/quarantine")
+    return checked
 
 
 def validate_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
