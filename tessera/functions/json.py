@@ -11,11 +11,17 @@ from __future__ import annotations
 
 import functools
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The check runs in Python workers; shipping this module's functions by value means
+# executors need pandas but not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")

@@ -10,6 +10,7 @@ lineage stays one step long and a lost executor recomputes at most one step.
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
@@ -58,6 +59,7 @@ def pagerank(
     iterations: int | None = 20,
     tolerance: float | None = None,
     max_iterations: int = 10_000,
+    links_per_partition: int = 1_000_000,
 ) -> DataFrame:
     """Damped PageRank with the rank of dangling nodes spread over all nodes.
 
@@ -88,12 +90,16 @@ def pagerank(
     self_links = state.select(
         F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("weight"), F.lit(True).alias("_self")
     )
-    links = (
-        edges.select("src", "dst", "weight", F.lit(False).alias("_self"))
-        .unionByName(self_links)
-        .repartition("src")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    links = edges.select("src", "dst", "weight", F.lit(False).alias("_self")).unionByName(self_links)
+    links = links.persist(StorageLevel.MEMORY_AND_DISK)
+    # Partitions of about ``links_per_partition`` links, at most the session's shuffle
+    # partitions: every step joins against this layout, so it is sized to the data.
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(shuffle_partitions, math.ceil(links.count() / links_per_partition)))
+    cached = links
+    links = links.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    links.count()
+    cached.unpersist()
     ranks = state.withColumn("rank", F.lit(1.0 / n))
     dangling_mass = dangling_nodes / n
     d = float(damping)
