@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 UNSIGNED = r"^[0-9]+$"
 SIGNED = r"^-?[0-9]+$"
@@ -113,3 +114,20 @@ def matrix_vector_entries(lines: DataFrame, text: str = "line", keep: tuple[str,
         | ((F.col("kind") == "V") & F.col("j").isNotNull() & F.col("value").isNotNull())
     )
     return parsed.filter(complete)
+
+
+def parse_records(
+    lines: DataFrame, schema: T.StructType, delimiters: str = ", ", text: str = "line", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Typed fields by position from delimited lines.
+
+    Fields are the runs of characters other than ``delimiters``, so runs of
+    delimiters collapse and leading or trailing ones give no field. The i-th field
+    is cast to the i-th type of ``schema``; fields beyond the schema are skipped and
+    missing ones are null. Under ANSI mode a malformed number fails the query.
+    """
+    if not delimiters:
+        raise ValueError("delimiters must not be empty")
+    klass = "[^" + "".join("\\" + ch if ch in "\\^-[]" else ch for ch in delimiters) + "]+"
+    fields = F.regexp_extract_all(F.col(text), F.lit(klass), 0)
+    return lines.select(*keep, *[F.get(fields, i).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])

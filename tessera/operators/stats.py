@@ -119,3 +119,14 @@ def union_sum(frames: Sequence[DataFrame], key: str, value: str) -> DataFrame:
     for frame in frames[1:]:
         stacked = stacked.unionByName(frame.select(key, value))
     return stacked.groupBy(key).agg(F.sum(value).alias(value))
+
+
+def sum_numbers(lines: DataFrame, text: str = "line") -> DataFrame:
+    """One row: ``total`` of the space-separated integers of all lines (null if none).
+
+    A token that is not a decimal integer fails the query.
+    """
+    from tessera.operators.records import space_separated_integers
+
+    values = space_separated_integers(lines, text, keep=())
+    return values.agg(F.sum("value").cast("long").alias("total"))

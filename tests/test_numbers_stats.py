@@ -151,3 +151,19 @@ def test_union_sum_adds_per_key(spark):
     b = spark.createDataFrame([("x", 5), ("z", 7), ("x", 1)], "word string, count long")
     got = dict(map(tuple, stats.union_sum([a, b], "word", "count").collect()))
     assert got == {"x": 7, "y": 2, "z": 7}
+
+
+def test_parse_records_by_position(spark):
+    from pyspark.sql import types as T
+
+    lines = spark.createDataFrame([("1, 4.0,  70",), (" 2 ,21,63, extra",), ("3",)], "line string")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
+    got = [tuple(r) for r in records.parse_records(lines, schema).orderBy("id").collect()]
+    assert got == [(1, 4.0, 70.0), (2, 21.0, 63.0), (3, None, None)]
+    with pytest.raises(Exception):
+        records.parse_records(spark.createDataFrame([("x, 1",)], "line string"), schema).collect()
+
+
+def test_sum_numbers(spark):
+    lines = spark.createDataFrame([(s,) for s in NUMBER_LINES], "line string")
+    assert stats.sum_numbers(lines).first()["total"] == 32174
