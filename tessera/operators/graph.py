@@ -92,10 +92,12 @@ def pagerank(
     )
     links = edges.select("src", "dst", "weight", F.lit(False).alias("_self")).unionByName(self_links)
     links = links.persist(StorageLevel.MEMORY_AND_DISK)
-    # Partitions of about ``links_per_partition`` links, at most the session's shuffle
-    # partitions: every step joins against this layout, so it is sized to the data.
+    # Every step joins against this layout, so it is sized to the data: partitions of
+    # about ``links_per_partition`` links, at least one per executor core, at most the
+    # session's shuffle partitions.
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(1, min(shuffle_partitions, math.ceil(links.count() / links_per_partition)))
+    cores = spark.sparkContext.defaultParallelism
+    parts = max(1, min(shuffle_partitions, max(cores, math.ceil(links.count() / links_per_partition))))
     cached = links
     links = links.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     links.count()
