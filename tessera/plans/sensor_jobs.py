@@ -120,3 +120,25 @@ STATION_MONTH_VALUES_SQL = f"""
 SELECT station_id, printf('%04d-%02d', year, month) AS year_month, list(value ORDER BY value) AS readings
 FROM ({_VALID_SQL}) GROUP BY station_id, year, month
 """
+
+
+def sensor_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar month: ``readings`` (valid lines), ``min_value``, ``max_value`` and ``mean_value``.
+
+    One aggregation over the valid readings, combined per task before the shuffle;
+    repeated lines count each time.
+    """
+    readings = valid_readings(spark, data_dir)
+    return readings.groupBy("year_month").agg(
+        F.count(F.lit(1)).cast("long").alias("readings"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"),
+    )
+
+
+SENSOR_MONTHLY_SUMMARY_SQL = f"""
+SELECT printf('%04d-%02d', year, month) AS year_month, CAST(count(*) AS BIGINT) AS readings,
+       min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
+FROM ({_VALID_SQL}) GROUP BY year, month
+"""
