@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import ordering, records
-from tessera.session import new_run_dir, output_root
+from tessera.session import new_run_dir, output_root, path_exists
 from tessera.sources.tables import read_table
 from tessera.sources.text import parse_tab_pair, read_text_values, write_kv_text
 
@@ -27,18 +27,26 @@ def valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_sensor_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed readings of the valid lines; invalid lines go to a quarantine output.
 
-    One pass parses every line; the parsed rows are written once, partitioned by
-    validity, so ``<run>/parsed/valid=false`` holds the quarantined ``line_id`` and raw
-    ``line`` and ``<run>/parsed/valid=true`` the typed readings, which are returned.
+    One pass parses every line and writes the result once, partitioned by validity
+    (``<run>/parsed``); the invalid part is then copied as ``line_id`` and raw
+    ``line`` to ``<run>/quarantine``. Returns the typed readings of the valid part.
     """
     run = new_run_dir(spark, "sensor_records", output_dir)
     _parsed(spark, data_dir).write.mode("errorifexists").partitionBy("valid").parquet(f"{run}/parsed")
+    quarantine_schema = "line_id long, line string"
+    if path_exists(spark, f"{run}/parsed/valid=false"):
+        invalid = spark.read.schema(quarantine_schema).parquet(f"{run}/parsed/valid=false")
+    else:
+        invalid = spark.createDataFrame([], quarantine_schema)
+    invalid.write.mode("errorifexists").parquet(f"{run}/quarantine")
+    if not path_exists(spark, f"{run}/parsed/valid=true"):
+        return spark.createDataFrame([], "line_id long, station_id long, year int, month int, day int, value long")
     return spark.read.parquet(f"{run}/parsed/valid=true").select(*READING_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, run: str) -> DataFrame:
     """The quarantined lines of a :func:`parse_sensor_records` run folder."""
-    return spark.read.parquet(f"{run}/parsed/valid=false").select("line_id", "line")
+    return spark.read.parquet(f"{run}/quarantine").select("line_id", "line")
 
 
 _VALID_SQL = r"""

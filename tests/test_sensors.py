@@ -76,3 +76,10 @@ def test_station_months_merge_to_monthly_values(spark, table_dir, tmp_path):
         merged.setdefault(r["year_month"], []).extend(r["readings"])
     monthly = dict(map(tuple, sensor_jobs.secondary_sort_job(spark, d, output_dir=str(tmp_path / "out2")).collect()))
     assert {m: " ".join(map(str, sorted(v))) for m, v in merged.items()} == monthly
+
+
+def test_parse_records_without_invalid_or_valid_lines(spark, table_dir, tmp_path):
+    only_valid = _dir(table_dir, GOLDEN)
+    assert sensor_jobs.parse_sensor_records(spark, only_valid, output_dir=str(tmp_path / "a")).count() == len(GOLDEN)
+    only_invalid = _dir(table_dir, ["n/a", ""])
+    assert sensor_jobs.parse_sensor_records(spark, only_invalid, output_dir=str(tmp_path / "b")).count() == 0
