@@ -22,7 +22,7 @@ from tessera.sources.text import parse_tab_pair, read_text_values, write_kv_text
 
 log = logging.getLogger(__name__)
 
-# The needle the original line-count job searched for.
+# Default needle of the line filters and counts.
 DEFAULT_NEEDLE = "Liebe"
 
 
