@@ -115,20 +115,26 @@ def sorted_group_values(df: DataFrame, group: Sequence[str], value: str, sep: st
 
 
 def prefix_max_before(
-    df: DataFrame, order: str, value: str, name: str = "front", buckets: int | None = None
+    df: DataFrame,
+    order: str,
+    value: str,
+    name: str = "front",
+    buckets: int | None = None,
+    ids_per_bucket: int = 1_000_000,
 ) -> DataFrame:
     """Add ``name`` = max of ``value`` over rows whose integer ``order`` is strictly smaller.
 
-    Rows are split into ``buckets`` equal-width ranges of ``order``. A window inside
-    each bucket gives the running maximum of earlier rows; the maxima of earlier
-    buckets, one row per bucket, are combined in a small window and broadcast back.
-    The first row overall gets null.
+    Rows are split into equal-width ranges of ``order``: ``buckets`` of them, by
+    default four per shuffle partition or one per ``ids_per_bucket`` ids, whichever
+    gives more. A window inside each bucket gives the running maximum of earlier
+    rows; the maxima of earlier buckets, one row per bucket, are combined in a small
+    window and broadcast back. The first row overall gets null.
     """
     bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return df.withColumn(name, F.lit(None).cast(df.schema[value].dataType))
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    nb = buckets or 4 * default_partitions(df)
+    nb = buckets or max(4 * default_partitions(df), math.ceil((hi - lo + 1) / ids_per_bucket))
     width = max(1, math.ceil((hi - lo + 1) / nb))
     bucket = F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long")
     with_bucket = df.withColumn("_bucket", bucket)
