@@ -81,3 +81,27 @@ def pagerank_converged(
     """``node, rank`` at the fixed point: steps repeat until the L1 change is below ``tolerance``."""
     edges, nodes = _graph(spark, data_dir)
     return graph.pagerank(edges, nodes, damping=damping, iterations=None, tolerance=tolerance)
+
+
+def _damped_pagerank_sql(iterations: int, damping: float) -> str:
+    """DuckDB SQL for :func:`pagerank_damped`: one CTE per iteration."""
+    steps = [
+        f"e AS ({TRANSITION_MATRIX_SQL})",
+        f"links AS ({PARSE_ADJACENCY_SQL})",
+        "nodes AS (SELECT src AS node FROM links UNION SELECT dst FROM links)",
+        "dangling AS (SELECT node FROM nodes WHERE node NOT IN (SELECT src FROM e))",
+        "r0 AS (SELECT node, 1.0 / (SELECT count(*) FROM nodes) AS rank FROM nodes)",
+    ]
+    for k in range(1, iterations + 1):
+        prev = f"r{k - 1}"
+        steps.append(
+            f"r{k} AS (SELECT nodes.node, "
+            f"(1 - {damping}) / (SELECT count(*) FROM nodes) + {damping} * (coalesce(inc.s, 0) "
+            f"+ coalesce((SELECT sum(rank) FROM {prev} WHERE node IN (SELECT node FROM dangling)), 0) / (SELECT count(*) FROM nodes)) AS rank "
+            f"FROM nodes LEFT JOIN (SELECT e.dst AS node, sum(e.weight * {prev}.rank) AS s FROM e JOIN {prev} ON e.src = {prev}.node "
+            f"GROUP BY e.dst) inc USING (node))"
+        )
+    return "WITH " + ",\n".join(steps) + f"\nSELECT node, rank FROM r{iterations}"
+
+
+PAGERANK_DAMPED_SQL = _damped_pagerank_sql(20, 0.85)
