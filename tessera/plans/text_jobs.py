@@ -224,7 +224,7 @@ def nonword_word_count_job(spark: SparkSession, data_dir: str, output_dir: str |
         counts.unpersist()
     written = read_text_values(spark, f"{run}/count")
     # A written line is "(word,count)"; the word may hold commas, the count cannot.
-    pattern = r"^\((.*),(-?[0-9]+)\)$"
+    pattern = r"(?s)^\((.*),(-?[0-9]+)\)\z"
     return written.select(
         F.regexp_extract("value", pattern, 1).alias("word"),
         F.regexp_extract("value", pattern, 2).cast("long").alias("count"),
