@@ -167,3 +167,11 @@ def test_parse_records_by_position(spark):
 def test_sum_numbers(spark):
     lines = spark.createDataFrame([(s,) for s in NUMBER_LINES], "line string")
     assert stats.sum_numbers(lines).first()["total"] == 32174
+
+
+def test_sampled_counter_on_the_edit_table(spark, odd_dir):
+    est = stats_jobs.sampled_counter_job(spark, odd_dir).first()["estimate"]
+    edits = spark.read.parquet(f"{odd_dir}/edit_events.parquet")
+    n, distinct = edits.count(), edits.select("event_id").distinct().count()
+    assert est % 8 == 0
+    assert abs(est - n) <= 6 * math.sqrt(7 * n) + 8 * (n - distinct)
