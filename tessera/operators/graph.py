@@ -3,8 +3,9 @@
 PageRank iterates joins and aggregations: each step joins the edges with the current
 ranks on the source, sums contributions per target (combined on the map side, so a
 popular target costs one partial row per task) and adds the teleport and dangling
-terms. Each step's ranks are checkpointed to the session's checkpoint folder, so the
-lineage stays one step long and a lost executor recomputes at most one step.
+terms. The ranks are checkpointed to the session's checkpoint folder after every
+two steps, so the lineage stays short and a lost executor recomputes at most two
+steps.
 """
 
 from __future__ import annotations
@@ -52,6 +53,20 @@ def one_step_rank(edges: DataFrame, nodes: DataFrame, node_count: int) -> DataFr
     return nodes.join(incoming, "node", "left").select("node", F.coalesce(F.col("_in"), F.lit(0.0)).alias("rank"))
 
 
+def _step(links: DataFrame, ranks: DataFrame, base: float, damping: float) -> DataFrame:
+    """One PageRank step: every node's new rank, with its previous rank and static columns."""
+    # Build a hash table of each partition's ranks and stream the cached links
+    # through it: the links, partitioned by source once, are never re-sorted.
+    current = ranks.select(F.col("node").alias("src"), "rank", "dangling", "to_dangling").hint("shuffle_hash")
+    joined = links.join(current, "src")
+    return joined.groupBy(F.col("dst").alias("node")).agg(
+        (F.lit(base) + F.lit(damping) * F.sum(F.col("weight") * F.col("rank"))).alias("rank"),
+        F.max(F.when(F.col("_self"), F.col("rank"))).alias("_prev"),
+        F.max(F.when(F.col("_self"), F.col("dangling"))).alias("dangling"),
+        F.max(F.when(F.col("_self"), F.col("to_dangling"))).alias("to_dangling"),
+    )
+
+
 def pagerank(
     edges: DataFrame,
     nodes: DataFrame,
@@ -66,25 +81,33 @@ def pagerank(
     ``rank'(v) = (1 - d)/N + d * (sum over (u, v) of weight * rank(u) + D / N)``,
     ``D`` being the rank held by nodes without outgoing edges. Runs exactly
     ``iterations`` steps, or, when ``tolerance`` is given, until the L1 change of a
-    step falls below it (an error after ``max_iterations`` steps). Returns
-    ``(node, rank)``.
+    step falls below it (an error after ``max_iterations`` steps; the run may take
+    one step more than needed). Returns ``(node, rank)``.
 
     Every node also gets a zero-weight link to itself, so one join of links with
     ranks and one aggregation per target produce every node's new rank together with
-    its previous rank and dangling flag. Each step's ranks are checkpointed to the
-    session's checkpoint folder, which keeps the lineage one step long; the step's
-    dangling mass and L1 change are observed while checkpointing, so a step costs
-    one job.
+    its previous rank and static columns. Two steps run per job: the dangling mass
+    after the first is ``|dangling| * b + d * sum(rank(u) * to_dangling(u))``, where
+    ``b`` is the first step's constant term and ``to_dangling(u)`` the weight ``u``
+    sends to dangling nodes, and that sum is observed with the ranks before the
+    job. The ranks are checkpointed after every job, which keeps the lineage two
+    steps long; the totals the next job needs are observed while checkpointing.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     sources = edges.select(F.col("src").alias("node")).distinct().withColumn("_has_out", F.lit(True))
-    state = nodes.select("node").join(sources, "node", "left").select(
+    flagged = nodes.select("node").join(sources, "node", "left").select(
         "node", F.col("_has_out").isNull().alias("dangling")
     )
+    flagged = flagged.checkpoint(eager=True)
+    dangling_nodes = flagged.filter("dangling").select(F.col("node").alias("dst"))
+    to_dangling = edges.join(dangling_nodes, "dst").groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("to_dangling"))
+    state = flagged.join(to_dangling, "node", "left").select(
+        "node", "dangling", F.coalesce(F.col("to_dangling"), F.lit(0.0)).alias("to_dangling")
+    )
     state = state.checkpoint(eager=True)
     counts = state.agg(F.count(F.lit(1)).alias("n"), F.count_if("dangling").alias("dangling")).first()
-    n, dangling_nodes = int(counts["n"]), int(counts["dangling"])
+    n, dangling_count = int(counts["n"]), int(counts["dangling"])
     if n == 0:
         return state.select("node", F.lit(None).cast("double").alias("rank"))
     self_links = state.select(
@@ -102,35 +125,37 @@ def pagerank(
     links = links.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     links.count()
     cached.unpersist()
-    ranks = state.withColumn("rank", F.lit(1.0 / n))
-    dangling_mass = dangling_nodes / n
+    start = state.withColumn("rank", F.lit(1.0 / n))
+    totals = start.agg(F.sum(F.col("rank") * F.col("to_dangling")).alias("sent")).first()
+    ranks = start
+    dangling_mass = dangling_count / n
+    sent_to_dangling = float(totals["sent"] or 0.0)
     d = float(damping)
     step = 0
     while True:
-        if tolerance is None and iterations is not None and step >= iterations:
+        remaining = None if iterations is None or tolerance is not None else iterations - step
+        if remaining is not None and remaining <= 0:
             break
         if step >= max_iterations:
             raise RuntimeError(f"PageRank did not converge within {max_iterations} iterations")
-        base = F.lit((1.0 - d) / n + d * dangling_mass / n)
-        # Build a hash table of each partition's ranks and stream the cached links
-        # through it: the links, partitioned by source once, are never re-sorted.
-        current = ranks.select(F.col("node").alias("src"), "rank", "dangling").hint("shuffle_hash")
-        joined = links.join(current, "src")
-        nxt = joined.groupBy(F.col("dst").alias("node")).agg(
-            (base + F.lit(d) * F.sum(F.col("weight") * F.col("rank"))).alias("rank"),
-            F.max(F.when(F.col("_self"), F.col("rank"))).alias("_prev"),
-            F.max(F.when(F.col("_self"), F.col("dangling"))).alias("dangling"),
-        )
+        base = (1.0 - d) / n + d * dangling_mass / n
+        nxt = _step(links, ranks, base, d)
         step += 1
+        if remaining is None or remaining >= 2:
+            next_mass = dangling_count * base + d * sent_to_dangling
+            nxt = _step(links, nxt.drop("_prev"), (1.0 - d) / n + d * next_mass / n, d)
+            step += 1
         observed = Observation(f"pagerank_step_{step}")
         nxt = nxt.observe(
             observed,
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
+            F.sum(F.col("rank") * F.col("to_dangling")).alias("sent"),
             F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("change"),
         )
-        ranks = nxt.select("node", "rank", "dangling").checkpoint(eager=True)
+        ranks = nxt.select("node", "rank", "dangling", "to_dangling").checkpoint(eager=True)
         totals = observed.get
         dangling_mass = float(totals.get("dangling") or 0.0)
+        sent_to_dangling = float(totals.get("sent") or 0.0)
         change = float(totals.get("change") or 0.0)
         log.info("pagerank step %d: L1 change %.3e", step, change)
         if tolerance is not None and change < tolerance:
