@@ -66,6 +66,7 @@ def _docs(spark, bodies, coll="professors"):
 
 
 def test_validity(spark):
+    # Made-up bodies for the test, several deliberately malformed.
     bodies = [
         '{"Name": "Sokrates"}', "{}", "  { \"a\" : [1, {\"b\": null}] }  ", '{"a": 1, "a": 2}',
         '{"Name": "Ka', "[1, 2]", '"text"', "42", '{"a": 1} x', '{"a": 1}{"b": 2}', "", "{'a': 1}", '{"a": NaN}',
@@ -75,6 +76,7 @@ def test_validity(spark):
 
 
 def test_find_documents(spark, table_dir):
+    # Made-up documents for the test; the last one is deliberately truncated.
     bodies = [
         '{"Name": "Sokrates", "room": 226, "office": {"building": "B"}, "rank": "W3"}',
         '{"Name": "Kant", "room": "226", "rank": "W3 "}',
@@ -107,6 +109,7 @@ def test_document_find_job_quarantines_invalid(spark, table_dir, tmp_path):
 
 
 def test_professor_fields(spark, table_dir):
+    # Made-up professor documents for the test, including a truncated one.
     bodies = [
         '{"Name": " Ann ", "rank": "W2", "room": 12, "office": {"building": "C", "floor": 3}, "courses": [5, 6], "faculty": "Math"}',
         '{"name": "Bob", "room": "0042", "office": {"building": 7}, "faculty": null}',

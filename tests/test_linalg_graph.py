@@ -31,6 +31,7 @@ def test_matvec_golden(spark, table_dir, tmp_path):
 
 
 def test_parse_odd_matrix_lines(spark, table_dir):
+    # Made-up lines for the test, some with unknown tags or malformed fields.
     lines = ["m, 1 , 11, 2", "M,11,1,5", "X,1,2,3", "M,1,2", "V,11,3", "v, 1, 10", "M,1,11,4", "M,a,1,1", "  ", "V,5,0", "M,7,5,0"]
     d = _matrix_dir(table_dir, lines)
     parsed = {r["line_id"]: (r["kind"], r["i"], r["j"], r["value"]) for r in matrix_jobs.parse_matrix_vector(spark, d).collect()}

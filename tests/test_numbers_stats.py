@@ -40,6 +40,7 @@ def test_sum_edge_cases(spark, table_dir):
     assert number_jobs.number_total(spark, empty).first()["total"] is None
 
 
+# Made-up malformed number lines for the test.
 @pytest.mark.parametrize("bad", ["12 x 3", "1.5", "1,000", "--3", "99999999999999999999"])
 def test_non_integer_token_fails(spark, bad):
     df = spark.createDataFrame([(1, bad)], NUMBER_SCHEMA)

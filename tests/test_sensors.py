@@ -9,6 +9,8 @@ GOLDEN = [
     "2001, 11, 01, 46", "2001, 11, 02, 47", "2001, 11, 03, 48", "2001, 11, 04, 40",
     "2005, 08, 20, 50", "2005, 08, 21, 52", "2005, 08, 22, 38", "2005, 08, 23, 70",
 ]
+# Made-up readings for the test: odd spacing, negative and large values, and
+# deliberately malformed lines.
 ODD = ["2012, 1, 05, -3", "2012 ,  01 ,  06 ,  1000", "2012, 01, 07, 10", "2012, 02, 30, 1", "2012, 01, 08, n/a", "", "2012, 01, 09", "2012, 01, 09, 1.5", ", 2012, 01, 10, 4,"]
 SCHEMA = "line_id long, station_id long, line string"
 
