@@ -32,3 +32,18 @@ def cell_products(cells: DataFrame, vector: DataFrame) -> DataFrame:
 def matvec(products: DataFrame) -> DataFrame:
     """``(i, y)``: the sum of the cell products of each row."""
     return products.groupBy("i").agg(F.sum("product").cast("long").alias("y"))
+
+
+def cell_products_from_entries(entries: DataFrame) -> DataFrame:
+    """:func:`cell_products` from one frame of tagged ``kind, i, j, value`` entries.
+
+    Cells and vector entries are summed in a single aggregation; the split into the
+    two sides filters on an aggregate output, which the optimizer cannot push below
+    the aggregation, so both sides reuse one exchange and the input is read once.
+    """
+    summed = entries.groupBy("kind", "i", "j").agg(
+        F.sum("value").cast("long").alias("value"), F.max("kind").alias("_tag")
+    )
+    cells = summed.filter(F.col("_tag") == "M").select("i", "j", "value")
+    vector = summed.filter(F.col("_tag") == "V").select("j", F.col("value").alias("entry"))
+    return cells.join(vector, "j").select("i", "j", (F.col("value") * F.col("entry")).cast("long").alias("product"))

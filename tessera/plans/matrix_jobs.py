@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import linalg, records
 from tessera.session import new_run_dir
@@ -35,17 +34,12 @@ _ENTRIES_SQL = f"""
 PARSE_MATRIX_VECTOR_SQL = f"SELECT * FROM ({_ENTRIES_SQL})"
 
 
-def _cells_and_vector(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    entries = parse_matrix_vector(spark, data_dir)
-    cells = entries.filter(F.col("kind") == "M").select("i", "j", "value")
-    vector = entries.filter(F.col("kind") == "V").select("j", "value")
-    return cells, vector
-
-
 def cell_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``i, j, product``: summed cells times the summed vector entry of their column."""
-    cells, vector = _cells_and_vector(spark, data_dir)
-    return linalg.cell_products(cells, vector)
+    """``i, j, product``: summed cells times the summed vector entry of their column.
+
+    The tagged lines are read and parsed once for both the cells and the vector.
+    """
+    return linalg.cell_products_from_entries(parse_matrix_vector(spark, data_dir))
 
 
 CELL_PRODUCTS_SQL = f"""
