@@ -278,9 +278,11 @@ def ranked_word_count_job(
         order = [F.col("count").desc(), F.col("word").asc()]
         ranked = ordering.with_global_position(kept, -F.col("count"), order, name="rank", partitions=partitions)
         ranked = ranked.select("count", "word", "rank").persist(StorageLevel.MEMORY_AND_DISK)
-        write_sorted_text(ranked, f"{run}/sorted", F.concat_ws("\t", F.col("count").cast("string"), F.col("word")))
-        ranked.write.mode("errorifexists").parquet(f"{run}/ranked")
-        ranked.unpersist()
+        try:
+            write_sorted_text(ranked, f"{run}/sorted", F.concat_ws("\t", F.col("count").cast("string"), F.col("word")))
+            ranked.write.mode("errorifexists").parquet(f"{run}/ranked")
+        finally:
+            ranked.unpersist()
     finally:
         kept.unpersist()
     return spark.read.parquet(f"{run}/ranked")
