@@ -12,16 +12,16 @@ costs one entry per block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.llm.texts import (
     Texts,
-    add_text_columns,
     covered,
     find_words,
     hash_spans,
@@ -35,7 +35,11 @@ from tessera.llm.texts import (
 #: Bytes of text whose windows are settled together, and that fill one part of the exchange.
 BLOCK_BYTES = 8 << 20
 PART_BYTES = 16 << 20
-ENTRIES = "part int, docs binary, counts binary, starts binary, hashes binary"
+#: Ids are dealt into shares by their remainder modulo this prime, in SQL and in numpy alike.
+SHARE_PRIME = 1_000_003
+#: Stands for a missing id, which no place refers to.
+NO_ID = -(1 << 63)
+PLACES = "part int, docs binary, counts binary, starts binary"
 
 
 def _pack(hashes: np.ndarray) -> bytes:
@@ -49,72 +53,87 @@ def _unpack(packed: bytes) -> np.ndarray:
     return wide.view("<u8")[:, 0]
 
 
+def _pack_places(part: np.ndarray, doc: np.ndarray, start: np.ndarray) -> Iterator[tuple[np.ndarray, list]]:
+    """One row of PLACES per part, and which entries it holds; a run of one document is stored once."""
+    order = np.argsort(part, kind="stable")
+    bounds = np.append(np.flatnonzero(np.diff(part[order], prepend=-1)), len(part))
+    for low, high in zip(bounds[:-1], bounds[1:], strict=True):
+        own = order[low:high]
+        new = np.flatnonzero(np.append(True, doc[own][1:] != doc[own][:-1]))
+        counts = np.diff(np.append(new, len(own))).astype(np.uint32)
+        places = start[own].astype(np.uint32 if start[own].max() > 0xFFFF else np.uint16)
+        yield own, [int(part[own[0]]), doc[own][new].tobytes(), counts.tobytes(), places.tobytes()]
+
+
+def _unpack_places(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Document and start of every entry, row after row."""
+    docs, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for row in table.select(["docs", "counts", "starts"]).to_pylist():
+        counts = np.frombuffer(row["counts"], np.uint32)
+        wide = len(row["starts"]) == 4 * int(counts.sum())
+        docs.append(np.repeat(np.frombuffer(row["docs"], np.int64), counts))
+        starts.append(np.frombuffer(row["starts"], np.uint32 if wide else np.uint16).astype(np.int64))
+    return np.concatenate(docs), np.concatenate(starts)
+
+
 def _least_per_value(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For every position, the least of ``ids`` at the positions with the same value."""
+    if not len(values):
+        return ids
     order = np.argsort(values)
     ordered = values[order]
-    new = np.concatenate([[True], ordered[1:] != ordered[:-1]]) if len(values) else np.zeros(0, bool)
+    new = np.append(True, ordered[1:] != ordered[:-1])
     least = np.empty(len(values), ids.dtype)
-    if len(values):
-        least[order] = np.minimum.reduceat(ids[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+    least[order] = np.minimum.reduceat(ids[order], np.flatnonzero(new))[np.cumsum(new) - 1]
     return least
 
 
-def _entries(part: Texts, ids: np.ndarray, window: int, bits: int) -> Iterator[tuple]:
-    """Rows of ENTRIES for one block; those without hashes are known repeats."""
-    words = find_words(part)
+def _block_entries(block: Texts, ids: np.ndarray, window: int, bits: int) -> Iterator[list]:
+    """The windows of one block by hash range; rows without hashes hold known repeats."""
+    words = find_words(block)
     at = np.flatnonzero(words.left_in_text() >= window)
-    hashes = window_hashes(hash_spans(part.data, words.starts, words.ends), window)[at]
+    hashes = window_hashes(hash_spans(block.data, words.starts, words.ends), window)[at]
     text = words.text_of()[at]
-    start = at - words.first[text]
-    known = _least_per_value(hashes, ids[text]) < ids[text]
-    range_of = (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
-    group = range_of * 2 + known
-    order = np.argsort(group, kind="stable")
-    bounds = np.searchsorted(group[order], np.arange(2 * (1 << bits) + 1))
-    for g in np.flatnonzero(np.diff(bounds)):
-        own = order[bounds[g] : bounds[g + 1]]
-        docs, counts = np.unique(text[own], return_counts=True)
-        places = start[own].astype(np.uint32 if start[own].max() > 0xFFFF else np.uint16)
-        packed = b"" if g % 2 else _pack(hashes[own])
-        yield int(g // 2), ids[docs].tobytes(), counts.astype(np.uint32).tobytes(), places.tobytes(), packed
+    doc, start = ids[text], at - words.first[text]
+    known = _least_per_value(hashes, doc) < doc
+    part = (hashes >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
+    for settled in (False, True):
+        chosen = np.flatnonzero(known == settled)
+        for own, row in _pack_places(part[chosen], doc[chosen], start[chosen]):
+            yield [*row, b"" if settled else _pack(hashes[chosen[own]])]
 
 
-def _repeats(table: pa.Table) -> pa.Table:
-    """The repeated windows among all entries of one part, as (doc_id, starts)."""
-    ids, starts, hashes = [], [], []
-    for row in sorted(table.select(["docs", "counts", "starts", "hashes"]).to_pylist(), key=lambda r: len(r["hashes"]) == 0):
-        counts = np.frombuffer(row["counts"], np.uint32)
-        wide = len(row["starts"]) == 4 * int(counts.sum())
-        ids.append(np.repeat(np.frombuffer(row["docs"], np.int64), counts))
-        starts.append(np.frombuffer(row["starts"], np.uint32 if wide else np.uint16).astype(np.int32))
-        hashes.append(_unpack(row["hashes"]))
-    doc, start, value = np.concatenate(ids), np.concatenate(starts), np.concatenate(hashes)
-    repeated = np.ones(len(doc), bool)
-    repeated[: len(value)] = _least_per_value(value, doc[: len(value)]) < doc[: len(value)]
-    doc, start = doc[repeated], start[repeated]
-    order = np.argsort(doc, kind="stable")
-    docs, first = np.unique(doc[order], return_index=True)
-    offsets = pa.array(np.append(first, len(doc)), pa.int32())
-    return pa.table({"doc_id": docs, "starts": pa.ListArray.from_arrays(offsets, pa.array(start[order]))})
-
-
-def repeated_windows(docs: DataFrame, window: int, text_col: str, id_col: str) -> DataFrame:
-    """(doc_id, starts): where windows begin that a smaller id also has; ids may repeat."""
-    texts = docs.filter(docs[id_col].isNotNull()).select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = (total // PART_BYTES).bit_length()
+def _table(rows: Iterable[list], names: list[str]) -> pa.Table:
+    columns = list(zip(*rows, strict=True)) or [()] * len(names)
+    kinds = [pa.int32()] + [pa.binary()] * (len(names) - 1)
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+
+
+def repeated_windows(texts: DataFrame, window: int, bits: int, shares: int) -> DataFrame:
+    """Where windows of ``texts`` (id, text) begin that a smaller id also has.
+
+    Rows of PLACES, whose part is now the document's share of ``shares`` (see ``_share``).
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for low, high, part in slices(texts_of(batch.column(1)), BLOCK_BYTES):
-                for row in _entries(part, ids[low:high], window, bits):
-                    part_no, *blobs = row
-                    columns = [pa.array([part_no], pa.int32()), *[pa.array([b], pa.binary()) for b in blobs]]
-                    yield pa.RecordBatch.from_arrays(columns, names=["part", "docs", "counts", "starts", "hashes"])
+            for low, high, block in slices(texts_of(batch.column(1)), BLOCK_BYTES):
+                rows = _block_entries(block, ids[low:high], window, bits)
+                yield from _table(rows, [*names, "hashes"]).to_batches()
+
+    def compare(table: pa.Table) -> pa.Table:
+        doc, start = _unpack_places(table)
+        hashes = [_unpack(packed) for packed in table.column("hashes").to_pylist()]
+        entries = [np.frombuffer(counts, np.uint32).sum() for counts in table.column("counts").to_pylist()]
+        open_ = np.repeat([len(h) > 0 for h in hashes], entries)
+        repeated = ~open_
+        repeated[open_] = _least_per_value(np.concatenate(hashes), doc[open_]) < doc[open_]
+        doc, start = doc[repeated], start[repeated]
+        return _table((row for _, row in _pack_places(doc % SHARE_PRIME % shares, doc, start)), names)
 
-    return texts.mapInArrow(find, ENTRIES).groupBy("part").applyInArrow(_repeats, "doc_id long, starts array<int>")
+    names = ["part", "docs", "counts", "starts"]
+    return texts.mapInArrow(find, PLACES + ", hashes binary").groupBy("part").applyInArrow(compare, PLACES)
 
 
 def drop_repeated_passages(
@@ -133,21 +152,38 @@ def drop_repeated_passages(
     share an id are taken as copies of one document and share their removals. ``keep`` names
     the columns that stay, all by default; a new column replaces one of the same name.
 
-    Windows are compared by 64-bit hashes (62 bits in corpora below a few GB).
+    Windows are compared by 64-bit hashes (60 to 63 bits in corpora below 4 GB).
     """
-    kept = docs.columns if keep is None else keep
-    found = repeated_windows(docs, window, text_col, id_col).groupBy(F.col("doc_id").alias("__id"))
-    found = found.agg(F.flatten(F.collect_list("starts")).alias("__starts"))
-    joined = docs.select(*{*kept, text_col, id_col}).join(found, F.col(id_col).cast("long") == F.col("__id"), "left")
-
-    def drop(part: Texts, starts: pa.ListArray) -> list:
-        words = find_words(part)
-        lists = starts.fill_null([]) if starts.null_count else starts
-        text = np.repeat(np.arange(len(part)), np.diff(lists.offsets.to_numpy()))
-        start = lists.flatten().to_numpy(zero_copy_only=False) + words.first[text]
-        inside = start + window <= words.first[text + 1]
-        gone = covered(len(words.starts), start[inside], start[inside] + window)
-        return [words.counts, sum_by_text(gone, words.first), join_words(part, words, np.flatnonzero(~gone))]
-
-    new = "n_words long, n_removed long, kept_text string"
-    return add_text_columns(joined, lambda: drop, new, text_col, keep=list(kept), also=["__starts"])
+    added = StructType.fromDDL("n_words long, n_removed long, kept_text string")
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in added.names]
+    row_id = docs[id_col].cast("long").alias("id")
+    texts = docs.filter(docs[id_col].isNotNull()).select(row_id, docs[text_col].alias("text"))
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = (total // PART_BYTES).bit_length()
+    shares = total // PART_BYTES + 1
+    places = repeated_windows(texts, window, bits, shares)
+
+    def drop(left: pa.Table, right: pa.Table) -> pa.Table:
+        doc, start = _unpack_places(right)
+        order = np.argsort(doc, kind="stable")
+        doc, start = doc[order], start[order]
+        texts, ids = texts_of(left.column("__text")), left.column("__id").to_numpy()
+        made = []
+        for low, high, part in slices(texts):
+            words = find_words(part)
+            own = ids[low:high]
+            first, last = np.searchsorted(doc, own, "left"), np.searchsorted(doc, own, "right")
+            text = np.repeat(np.arange(len(part)), last - first)
+            nth = np.arange(len(text)) - np.repeat(np.cumsum(last - first) - (last - first), last - first)
+            begins = start[first[text] + nth] + words.first[text]
+            begins = begins[begins + window <= words.first[text + 1]]
+            gone = covered(len(words.starts), begins, begins + window)
+            removed = sum_by_text(gone, words.first)
+            made.append([pa.array(words.counts), pa.array(removed), join_words(part, words, np.flatnonzero(~gone))])
+        new = [pa.chunked_array(parts) for parts in zip(*made, strict=True)]
+        return pa.table([*[left.column(c) for c in kept], *new], names=[*kept, *added.names])
+
+    share = F.pmod(F.pmod(F.coalesce(row_id, F.lit(0)), F.lit(SHARE_PRIME)), F.lit(shares)).cast("int")
+    left = docs.select(*kept, docs[text_col].alias("__text"), F.coalesce(row_id, F.lit(NO_ID)).alias("__id"), share.alias("part"))
+    schema = StructType([docs.schema[c] for c in kept] + added.fields)
+    return left.groupBy("part").cogroup(places.groupBy("part")).applyInArrow(drop, schema)
