@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.decontamination import mark_benchmark
+from tessera.llm.jaccard_join import link_similar
+from tessera.llm.language_crf import identify_language
+from tessera.llm.passage_attention import score_quality
 from tessera.llm.repetition import judge_repetition
 from tessera.llm.secret_scan import find_secrets
 from tessera.llm.size_sharding import shard_by_size
@@ -82,3 +85,26 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of each document, and whether the rules keep it."""
     return judge_repetition(read_table(spark, data_dir, "documents", ["doc_id", "text"]), keep=["doc_id"])
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    linked = link_similar(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return linked.select("doc_id", "n_shingles", "component_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of each document, learned from two thirds of them."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"])
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    found = identify_language(docs, ~held_out, keep=["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "quality"])
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = score_quality(docs, labels.filter(~held_out), keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tessera.session import checkpoint_base, run_stamp
 
@@ -16,3 +17,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_base(spark)}/tables/{name}-{run_stamp()}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(table: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
+    """Mark a stored, narrow table for broadcast if it has few rows; else leave the join to Spark."""
+    return F.broadcast(table) if table.count() <= most_rows else table
