@@ -7,7 +7,8 @@ document picks its own l by the estimated cost of its candidates: where prefix s
 frequent, a longer prefix and more matches spare more comparisons than they cost.
 
 Documents with equal sets are one node. Groups of near copies never yield all their pairs:
-first every node is compared only with the least node of each prefix shingle, which joins most
+first every node is compared only with the most typical node of each prefix shingle, the one
+whose own prefix is the least rare and so the likely origin of the copies. That joins most
 groups, and then only pairs of nodes are formed that are still unconnected. No pair is left
 out for any other reason than that it cannot be similar or is connected already.
 """
@@ -103,8 +104,8 @@ def _frequencies(described: DataFrame) -> np.ndarray:
     return total
 
 
-def choose_prefix(shingles: np.ndarray, often: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int, int]:
-    """The prefix of a set, its length for one match, and the number of matches it asks for.
+def choose_prefix(shingles: np.ndarray, often: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int, int, float]:
+    """The prefix of a set, its length for one match, how many matches it asks for, and how typical it is.
 
     ``often`` estimates how frequent each shingle is, ``usual`` what unrelated shingles add to it.
     """
@@ -114,11 +115,11 @@ def choose_prefix(shingles: np.ndarray, often: np.ndarray, usual: float, percent
     read = np.cumsum(np.maximum(often[order[: base + most - 1]] - usual, 0))[base - 1 :]
     matches = np.arange(1, most + 1)
     best = int(np.argmin(read + matches + read / matches * n * COMPARE_COST)) + 1
-    return shingles[order[: base + best - 1]], base, best
+    return shingles[order[: base + best - 1]], base, best, float(read[0] / base)
 
 
 def _prefixes(texts: DataFrame, length: int, percent: int, often: np.ndarray) -> DataFrame:
-    """(node, n, base, matches, prefix); copies within one slice of documents give one row."""
+    """(node, n, base, matches, typical, prefix); copies within one slice of documents give one row."""
     shared, usual = texts.sparkSession.sparkContext.broadcast(often), float(often.mean())
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,11 +136,13 @@ def _prefixes(texts: DataFrame, length: int, percent: int, often: np.ndarray) ->
                         "n": pa.array([len(s) for s in sets.values()], pa.int64()),
                         "base": pa.array([c[1] for c in chosen], pa.int32()),
                         "matches": pa.array([c[2] for c in chosen], pa.int32()),
+                        "typical": pa.array([c[3] for c in chosen], pa.float64()),
                         "prefix": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens)),
                     }
                 )
 
-    return texts.select("text").mapInArrow(choose, "node long, n long, base int, matches int, prefix array<long>")
+    columns = "node long, n long, base int, matches int, typical double, prefix array<long>"
+    return texts.select("text").mapInArrow(choose, columns)
 
 
 def _can_match(a: str, b: str, percent: int) -> Column:
@@ -215,18 +218,21 @@ def link_similar(
     nodes = stored(nodes, "similar-representatives")
     prefixes = stored(_prefixes(texts, shingle, percent, _frequencies(described)), "similar-prefixes")
 
-    base = prefixes.select("node", "n", F.posexplode(F.slice("prefix", F.lit(1), F.col("base"))).alias("place", "token"))
-    least = base.groupBy("token").agg(F.min(F.struct("node", "n", "place")).alias("least"), F.max("node").alias("other"))
-    shared = base.join(least.filter("least.node <> other").select("token", "least"), "token")
+    prefix = F.slice("prefix", F.lit(1), F.col("base"))
+    base = prefixes.select("node", "n", "typical", F.posexplode(prefix).alias("place", "token"))
+    centre = base.groupBy("token").agg(
+        F.max(F.struct("typical", "node", "n", "place")).alias("centre"), F.min("node").alias("low"), F.max("node").alias("high")
+    )
+    shared = base.drop("typical").join(centre.filter("low < high").select("token", "centre"), "token")
     shared = stored(shared, "similar-shared")
 
-    with_least = shared.select(F.struct("node", "n", "place").alias("a"), F.col("least").alias("b"))
-    pairs = with_least.filter(_can_match("a", "b", percent)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    to_centre = shared.select(F.struct("node", "n", "place").alias("a"), F.col("centre").alias("b"))
+    pairs = to_centre.filter(_can_match("a", "b", percent)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     links = _verified(pairs, prefixes, nodes, texts, shingle, percent)
 
     known = connected_components(links).withColumnsRenamed({"node": "doc", "component": "group"})
     grouped = nodes.join(known, "doc", "left").select("node", F.coalesce("group", "doc").alias("group"))
-    placed = shared.drop("least").join(grouped, "node")
+    placed = shared.drop("centre").join(grouped, "node")
     placed = stored(placed.distinct(), "similar-placed")
     mixed = placed.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
     open_ = placed.join(mixed.select("token"), "token", "left_semi")
