@@ -13,6 +13,7 @@ from tessera.llm.repetition import judge_repetition
 from tessera.llm.secret_scan import find_secrets
 from tessera.llm.size_sharding import shard_by_size
 from tessera.llm.source_mixing import mix_sources
+from tessera.llm.suffix_dedup import drop_repeated_bytes
 from tessera.llm.window_dedup import drop_repeated_passages
 from tessera.sources.tables import read_table
 
@@ -108,3 +109,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     scored = score_quality(docs, labels.filter(~held_out), keep=["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document are 200-byte strings that occur anywhere else."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    cleaned = drop_repeated_bytes(docs, keep=["doc_id"])
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
