@@ -28,7 +28,7 @@ from tessera.llm.suffix_grouping import suffix_array
 from tessera.llm.texts import BYTE_VALUES, GOLDEN, Texts, add_text_columns, covered, mix, runs, slices, sum_by_text, texts_of
 
 GRAM = 32
-SLICE = 1 << 20
+SLICE = 1 << 19
 #: Inverse of GOLDEN modulo 2^64.
 INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 SPANS = "id long, low int, high int"
@@ -180,9 +180,12 @@ def _compare_group(rows: list[dict], length: int) -> Iterator[tuple[int, int, in
                     yield doc, begin + at, begin + at + length
 
 
-def _least_gram_at(passage: np.ndarray) -> int:
+def _least_gram(passage: np.ndarray) -> tuple[int, int]:
+    """The least gram of a run's text, and where it first occurs."""
     n = len(passage)
-    return int(np.argmin(SpanHasher(passage)(np.arange(n - GRAM + 1), np.arange(GRAM, n + 1))))
+    grams = SpanHasher(passage)(np.arange(n - GRAM + 1), np.arange(GRAM, n + 1))
+    at = int(np.argmin(grams))
+    return int(grams[at].view(np.int64)), at
 
 
 def _merged(spans: Iterator[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
@@ -210,20 +213,19 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     settled = found.filter("gram is null").select("id", "low", "high")
     settled = settled.union(counted.filter("copies > 1").select("id", "low", "high"))
 
-    wanted = counted.filter("differs and nth = 1").groupBy("id").agg(F.collect_list(F.struct("gram", "low", "high")).alias("wanted"))
+    wanted = counted.filter("differs and nth = 1").groupBy("id").agg(F.flatten(F.collect_list(F.array("low", "high"))).alias("wanted"))
     wanted = stored(wanted, "passage-wanted")
-    total = wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0
+    total = wanted.agg(F.sum(F.size("wanted") / 2)).first()[0] or 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["gram", "id", "low", "at", "passage"]
         kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
         for batch in batches:
-            for i, own in enumerate(batch.column("wanted").to_pylist()):
-                data = np.frombuffer(batch.column("text")[i].as_buffer(), np.uint8)
-                doc, rows = batch.column("id")[i].as_py(), []
-                for run in own:
-                    passage = data[run["low"] : run["high"]]
-                    rows.append((run["gram"], doc, run["low"], _least_gram_at(passage), passage.tobytes()))
+            for doc, text, own in zip(*(batch.column(c) for c in ("id", "text", "wanted")), strict=True):
+                data, own, rows = np.frombuffer(text.as_buffer(), np.uint8), own.values.to_numpy(), []
+                for low, high in own.reshape(-1, 2):
+                    gram, at = _least_gram(data[low:high])
+                    rows.append((gram, doc.as_py(), low, at, data[low:high].tobytes()))
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
@@ -238,7 +240,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     passages = texts.join(broadcast_if_small(wanted), "id").select("id", "text", "wanted")
     passages = passages.mapInArrow(cut, "gram long, id long, low int, at int, passage binary")
-    parts = total // 5_000 + 1
+    parts = int(total) // 5_000 + 1
     compared = passages.groupBy(F.pmod("gram", F.lit(parts)).alias("part")).applyInArrow(compare, SPANS)
     return settled.union(compared)
 
