@@ -1,16 +1,17 @@
 """JSON document helpers.
 
 Spark's ``try_parse_json`` reads the first JSON value of a string and ignores what
-follows it, and it rejects repeated keys, so it cannot decide whether a stored body
-is exactly one well-formed JSON object. :func:`is_json_object` makes that decision
-with Python's strict parser in Arrow batches; field access then uses the variant
-returned by :func:`parse_document`, inside the JVM.
+follows it, so a body only counts as one JSON object if it also parses inside an array and
+as a member. That settles almost every document in the JVM. Spark's parser refuses some
+well-formed bodies for their depth or the length of their numbers, so what it refuses is
+decided by Python's strict parser, in Arrow batches that hold nothing else.
 """
 
 from __future__ import annotations
 
 import functools
 import json
+import re
 import sys
 
 import pandas as pd
@@ -27,14 +28,41 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
+STRING = re.compile(r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*"')
+INNERMOST = re.compile(r"\[[^\[\]{}]*\]|\{[^\[\]{}]*\}")
+
+
+def _load(text: str):
+    """Parse strictly; numbers stay text, so their length does not matter."""
+    return json.loads(text, parse_int=str, parse_float=str, parse_constant=_reject_constant)
+
+
+def _flatten(text: str) -> str:
+    """Replace strings by empty ones and well-formed innermost arrays and objects by 0."""
+
+    def shorten(part: re.Match) -> str:
+        try:
+            _load(part[0])
+        except ValueError:
+            return part[0]
+        return "0"
+
+    return INNERMOST.sub(shorten, STRING.sub('""', text))
+
+
 def _is_object(text: str | None) -> bool:
     if text is None:
         return False
-    try:
-        value = json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return False
-    return isinstance(value, dict)
+    while True:
+        try:
+            return isinstance(_load(text), dict)
+        except ValueError:
+            return False
+        except RecursionError:
+            flatter = _flatten(text)
+            if flatter == text:
+                return False
+            text = flatter
 
 
 def _is_object_batch(bodies: pd.Series) -> pd.Series:
@@ -49,11 +77,17 @@ def _is_object_udf():
 def is_json_object(text: str | Column) -> Column:
     """True when ``text`` is one complete, well-formed JSON object (``{}`` included)."""
     text = F.col(text) if isinstance(text, str) else text
-    return _is_object_udf()(text)
+    inside = [F.concat(F.lit(before), text, F.lit(after)) for before, after in (("[", "]"), ('{"x":', "}"))]
+    parsed = F.try_parse_json(inside[0]).isNotNull() & F.try_parse_json(inside[1]).isNotNull()
+    known = F.coalesce(parsed & text.startswith("{"), F.lit(False))
+    return known | _is_object_udf()(F.when(~known, text))
 
 
 def parse_document(text: str | Column) -> Column:
-    """The body as a variant, or null when Spark cannot parse it."""
+    """The body as a variant, or null when Spark cannot parse it.
+
+    With ``spark.sql.variant.allowDuplicateKeys`` the last value of a repeated key counts.
+    """
     text = F.col(text) if isinstance(text, str) else text
     return F.try_parse_json(text)
 

@@ -48,7 +48,7 @@ def as_long(value: Column, digits_in_string: bool = False) -> Column:
     if not digits_in_string:
         return integral
     text = as_string(value)
-    return F.coalesce(integral, F.when(text.rlike(r"^[0-9]+$"), text.try_cast("long")))
+    return F.coalesce(integral, F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("long")))
 
 
 def as_long_array(value: Column) -> Column:

@@ -34,6 +34,12 @@ def adjacency_links(lines: DataFrame, text: str = "line", keep: tuple[str, ...]
     return exploded.select(*keep, (F.col("_p") + 1).cast("int").alias("pos"), "src", "dst")
 
 
+def adjacency_sources(lines: DataFrame, text: str = "line") -> DataFrame:
+    """``node``: the source named by every line, also by one without targets."""
+    source = F.substring_index(F.col(text), "\t", 1)
+    return lines.select(source.alias("node")).filter(F.col("node") != "").distinct()
+
+
 def transition_matrix(links: DataFrame) -> DataFrame:
     """``(src, dst, weight)`` per distinct edge, ``weight = 1 / outdegree(src)``."""
     edges = links.select("src", "dst").distinct()
@@ -55,9 +61,9 @@ def one_step_rank(edges: DataFrame, nodes: DataFrame, node_count: int) -> DataFr
 
 def _step(links: DataFrame, ranks: DataFrame, base: float, damping: float) -> DataFrame:
     """One PageRank step: every node's new rank, with its previous rank and static columns."""
-    # Build a hash table of each partition's ranks and stream the cached links
-    # through it: the links, partitioned by source once, are never re-sorted.
-    current = ranks.select(F.col("node").alias("src"), "rank", "dangling", "to_dangling").hint("shuffle_hash")
+    # The cached links are partitioned and sorted by source once, so each step sorts only
+    # the ranks, and neither side has to fit in memory.
+    current = ranks.select(F.col("node").alias("src"), "rank", "dangling", "to_dangling").hint("merge")
     joined = links.join(current, "src")
     return joined.groupBy(F.col("dst").alias("node")).agg(
         (F.lit(base) + F.lit(damping) * F.sum(F.col("weight") * F.col("rank"))).alias("rank"),
@@ -116,13 +122,11 @@ def pagerank(
     links = edges.select("src", "dst", "weight", F.lit(False).alias("_self")).unionByName(self_links)
     links = links.persist(StorageLevel.MEMORY_AND_DISK)
     # Every step joins against this layout, so it is sized to the data: partitions of
-    # about ``links_per_partition`` links, at least one per executor core, at most the
-    # session's shuffle partitions.
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # about ``links_per_partition`` links, at least one per executor core.
     cores = spark.sparkContext.defaultParallelism
-    parts = max(1, min(shuffle_partitions, max(cores, math.ceil(links.count() / links_per_partition))))
+    parts = max(cores, math.ceil(links.count() / links_per_partition))
     cached = links
-    links = links.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    links = links.repartition(parts, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
     links.count()
     cached.unpersist()
     start = state.withColumn("rank", F.lit(1.0 / n))

@@ -13,7 +13,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -71,8 +70,8 @@ def with_global_position(
     sort order. Approximate quantiles of the leading key (``partitions - 1`` numbers
     on the driver) split rows into buckets by a pure function of the key, so every
     pass over the input assigns the same bucket. Bucket sizes come from a partial
-    aggregation (one row per bucket, broadcast as offsets); rows are range-partitioned
-    on the bucket and numbered by a window inside each bucket, which reuses that
+    aggregation (one row per bucket, broadcast as offsets); every bucket becomes one
+    partition and numbered by a window inside each bucket, which reuses that
     partitioning and sort. Rows with equal leading keys share a bucket, so the ranges
     of the leading key never overlap between partitions.
     """
@@ -85,7 +84,7 @@ def with_global_position(
     # At most ``partitions`` rows: one per bucket.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    laid_out = bucketed.repartitionByRange(len(bounds) + 1, "_bucket").sortWithinPartitions("_bucket", *_cols(order))
+    laid_out = bucketed.repartitionById(len(bounds) + 1, F.col("_bucket")).sortWithinPartitions("_bucket", *_cols(order))
     within = Window.partitionBy("_bucket").orderBy(*_cols(order))
     numbered = laid_out.withColumn("_n", F.row_number().over(within)).join(F.broadcast(offsets), "_bucket")
     return numbered.withColumn(name, (F.col("_offset") + F.col("_n")).cast("long")).drop("_bucket", "_n", "_offset")
@@ -106,12 +105,16 @@ def secondary_sort(
 def sorted_group_values(df: DataFrame, group: Sequence[str], value: str, sep: str | None = None, name: str = "values") -> DataFrame:
     """One row per group with its values in ascending order, duplicates kept.
 
-    With ``sep`` the values are joined into one string, with no trailing separator.
+    With ``sep`` the values are joined into one string, with no trailing separator. Equal
+    values are counted before the shuffle, which so carries distinct values. Nulls are left
+    out, and a group of only nulls gives no row.
     """
-    values = F.sort_array(F.collect_list(F.col(value)))
+    counted = df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).cast("int").alias("_times"))
+    pairs = F.sort_array(F.collect_list(F.struct(F.col(value).alias("value"), "_times")))
+    values = F.flatten(F.transform(pairs, lambda p: F.array_repeat(p["value"], p["_times"])))
     if sep is not None:
         values = F.array_join(values.cast("array<string>"), sep)
-    return df.groupBy(*group).agg(values.alias(name))
+    return counted.groupBy(*group).agg(values.alias(name))
 
 
 def prefix_max_before(
@@ -120,27 +123,22 @@ def prefix_max_before(
     value: str,
     name: str = "front",
     buckets: int | None = None,
-    ids_per_bucket: int = 1_000_000,
 ) -> DataFrame:
     """Add ``name`` = max of ``value`` over rows whose integer ``order`` is strictly smaller.
 
-    Rows are split into equal-width ranges of ``order``: ``buckets`` of them, by
-    default four per shuffle partition or one per ``ids_per_bucket`` ids, whichever
-    gives more. A window inside each bucket gives the running maximum of earlier
-    rows; the maxima of earlier buckets, one row per bucket, are combined in a small
-    window and broadcast back. The first row overall gets null.
+    Rows are split at quantiles of ``order`` into at most ``buckets`` ranges, by default
+    four per shuffle partition, however sparse the ids are. A window inside each bucket
+    gives the running maximum of earlier rows; the maxima of earlier buckets, one row per
+    bucket, are combined in a small window and broadcast back. The first row overall gets
+    null.
     """
-    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return df.withColumn(name, F.lit(None).cast(df.schema[value].dataType))
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    nb = buckets or max(4 * default_partitions(df), math.ceil((hi - lo + 1) / ids_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / nb))
-    bucket = F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long")
+    n = buckets or 4 * default_partitions(df)
+    bounds = sorted(set(df.stat.approxQuantile(order, [i / n for i in range(1, n)], 0.1 / n))) if n > 1 else []
+    bucket = _bucket_of(F.col(order), bounds)
     with_bucket = df.withColumn("_bucket", bucket)
     within = Window.partitionBy("_bucket").orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, -1)
     local = with_bucket.withColumn("_local", F.max(value).over(within))
-    # At most ``nb`` rows: the per-bucket maxima and their running maximum.
+    # At most ``n`` rows: the per-bucket maxima and their running maximum.
     bucket_max = with_bucket.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = bucket_max.select("_bucket", F.max("_bmax").over(earlier).alias("_carry"))

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-UNSIGNED = r"^[0-9]+$"
-SIGNED = r"^-?[0-9]+$"
+SIGNED = r"^-?[0-9]+\z"
 
 
 def integer_or_fail(token: Column, what: str = "integer") -> Column:
@@ -21,11 +20,6 @@ def integer_or_fail(token: Column, what: str = "integer") -> Column:
     return F.when(token.rlike(SIGNED), token.cast("long")).otherwise(F.raise_error(message))
 
 
-def integer_or_null(token: Column, signed: bool = True, type_name: str = "long") -> Column:
-    """``token`` as an integer when it is one (and fits), else null."""
-    return F.when(token.rlike(SIGNED if signed else UNSIGNED), token.try_cast(type_name))
-
-
 def space_separated_integers(lines: DataFrame, text: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """One row per space-separated token: ``keep``, 1-based ``pos`` and ``value``.
 
@@ -33,7 +27,10 @@ def space_separated_integers(lines: DataFrame, text: str = "line", keep: tuple[s
     a decimal integer fails the query instead of being skipped.
     """
     tokens = lines.select(*keep, F.posexplode(F.regexp_extract_all(F.col(text), F.lit("[^ ]+"), 0)).alias("_p", "_t"))
-    return tokens.select(*keep, (F.col("_p") + 1).cast("int").alias("pos"), integer_or_fail(F.col("_t")).alias("value"))
+    value = integer_or_fail(F.col("_t"))
+    # The filter keeps every row; it makes a query fail that counts tokens without reading their values.
+    typed = tokens.select(*keep, (F.col("_p") + 1).cast("int").alias("pos"), value.alias("value"))
+    return typed.filter(F.col("value").isNotNull())
 
 
 def calendar_date_ok(year: Column, month: Column, day: Column) -> Column:

@@ -57,12 +57,14 @@ def guarded_correlation(x: Column, y: Column) -> Column:
     """Pearson's r as an aggregate: null when undefined, clamped to [-1, 1].
 
     ``covar_pop / (stddev_pop(x) * stddev_pop(y))`` equals the textbook formula on
-    moment sums; ``try_divide`` turns a zero variance or a single pair into null.
+    moment sums. Merged partial results can leave a constant column a tiny variance, so a
+    constant column is recognised by its extremes.
     Rows must already be restricted to complete pairs.
     """
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     # greatest and least skip nulls, so the clamp applies to defined values only.
-    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varies & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pearson(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:

@@ -13,21 +13,20 @@ from tessera.sources.tables import read_table
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    # A body with a repeated key is well-formed; without this setting its fields read as null.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_table(spark, data_dir, "uni_docs", ["doc_id", "coll", "body"])
 
 
 def _checked(spark: SparkSession, data_dir: str, run: str, collection: str | None) -> DataFrame:
-    """Validate the documents once, quarantine the invalid ones and return the checked rows.
+    """Validate the documents, quarantine the invalid ones and return the checked rows.
 
-    The checked rows are written to ``<run>/checked``, so the validity check runs once;
-    ``<run>/quarantine`` then gets the ``doc_id`` and raw ``body`` of every invalid
-    document from the stored table.
+    ``<run>/quarantine`` gets the ``doc_id`` and raw ``body`` of every invalid document.
     """
     docs = _docs(spark, data_dir)
     if collection is not None:
         docs = docs.filter(F.col("coll") == F.lit(collection))
-    documents.with_validity(docs).write.mode("errorifexists").parquet(f"{run}/checked")
-    checked = spark.read.parquet(f"{run}/checked")
+    checked = documents.with_validity(docs)
     checked.filter(~F.col("valid")).select("doc_id", "body").write.mode("errorifexists").parquet(f"{run}/quarantine")
     return checked
 

@@ -35,9 +35,15 @@ SELECT src, dst, 1.0 / count(*) OVER (PARTITION BY src) AS weight FROM e
 """
 
 
+_NODES_SQL = f"""
+SELECT split_part(line, chr(9), 1) AS node FROM link_lines WHERE split_part(line, chr(9), 1) <> ''
+UNION SELECT dst FROM ({PARSE_ADJACENCY_SQL})"""
+
+
 def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     links = parse_adjacency(spark, data_dir)
-    return graph.transition_matrix(links), graph.graph_nodes(links)
+    sources = graph.adjacency_sources(read_table(spark, data_dir, "link_lines", ["line"]))
+    return graph.transition_matrix(links), graph.graph_nodes(links).union(sources).distinct()
 
 
 def pagerank_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int = 4) -> DataFrame:
@@ -62,7 +68,7 @@ def pagerank_job(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 PAGERANK_SQL = f"""
 WITH e AS ({TRANSITION_MATRIX_SQL}),
-nodes AS (SELECT src AS node FROM ({PARSE_ADJACENCY_SQL}) UNION SELECT dst FROM ({PARSE_ADJACENCY_SQL})),
+nodes AS ({_NODES_SQL}),
 n AS (SELECT count(*) AS n FROM nodes),
 inc AS (SELECT dst AS node, sum(weight) AS w FROM e GROUP BY dst)
 SELECT nodes.node, coalesce(inc.w, 0.0) / (SELECT n FROM n) AS rank FROM nodes LEFT JOIN inc USING (node)
@@ -87,8 +93,7 @@ def _damped_pagerank_sql(iterations: int, damping: float) -> str:
     """DuckDB SQL for :func:`pagerank_damped`: one CTE per iteration."""
     steps = [
         f"e AS ({TRANSITION_MATRIX_SQL})",
-        f"links AS ({PARSE_ADJACENCY_SQL})",
-        "nodes AS (SELECT src AS node FROM links UNION SELECT dst FROM links)",
+        f"nodes AS ({_NODES_SQL})",
         "dangling AS (SELECT node FROM nodes WHERE node NOT IN (SELECT src FROM e))",
         "r0 AS (SELECT node, 1.0 / (SELECT count(*) FROM nodes) AS rank FROM nodes)",
     ]

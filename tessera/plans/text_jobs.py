@@ -261,20 +261,20 @@ def ranked_word_count_job(
 ) -> DataFrame:
     """Words seen at least ``min_count`` times, ranked by descending count.
 
-    Three steps as in a chained batch pipeline: the full counts go to a
-    SequenceFile (``<run>/counts``); they are read back, filtered and range-sorted
+    The full counts go to a SequenceFile (``<run>/counts``) for other jobs; the frequent
+    ones are range-sorted
     on the count into ``partitions`` text files of ``count<TAB>word`` whose count
     ranges do not overlap, ordered by count descending then word within and across
     files (``<run>/sorted``); the ranked rows also go to Parquet (``<run>/ranked``),
     which is returned.
     """
     run = new_run_dir(spark, "ranked_word_count", output_dir)
-    write_sequence_file(delimiter_word_counts(spark, data_dir), f"{run}/counts", "word", "count")
-    counts = read_sequence_file(spark, f"{run}/counts", "word", "count")
-    # The kept counts are read several times (quantiles, bucket sizes, layout); they
-    # hold one row per word, so they are persisted rather than read back each time.
-    kept = text.frequent_terms(counts, min_count).persist(StorageLevel.MEMORY_AND_DISK)
+    # The counts are read several times (SequenceFile, quantiles, bucket sizes, layout);
+    # they hold one row per word, so they are persisted rather than counted again.
+    counts = delimiter_word_counts(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        write_sequence_file(counts, f"{run}/counts", "word", "count")
+        kept = text.frequent_terms(counts, min_count)
         order = [F.col("count").desc(), F.col("word").asc()]
         ranked = ordering.with_global_position(kept, -F.col("count"), order, name="rank", partitions=partitions)
         ranked = ranked.select("count", "word", "rank").persist(StorageLevel.MEMORY_AND_DISK)
@@ -284,7 +284,7 @@ def ranked_word_count_job(
         finally:
             ranked.unpersist()
     finally:
-        kept.unpersist()
+        counts.unpersist()
     return spark.read.parquet(f"{run}/ranked")
 
 
