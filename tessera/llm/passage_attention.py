@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.labelled_sample import labelled_sample
-from tessera.llm.texts import GOLDEN, Texts, add_text_columns, find_words, hash_spans, mix, texts_of
+from tessera.llm.texts import GOLDEN, Texts, add_text_columns, find_words, hash_spans, mix, slices, texts_of
 
 KINDS = 24
 
@@ -118,7 +118,10 @@ def fit_passage_attention(
     texts: list[str], labels: list[int], shares: dict[int, float], passage: int = 64, steps: int = 600, batch: int = 128, seed: int = 0
 ) -> PassageAttention:
     """Fit on whole texts with labels 0 and 1 by Adam; ``shares`` weighs the labels in the loss."""
-    features, first = encode_passages(texts_of(pa.array(texts, pa.string())), passage)
+    encoded = [encode_passages(part, passage) for _, _, part in slices(texts_of(pa.array(texts, pa.string())), 1 << 19)]
+    encoded = encoded or [encode_passages(texts_of(pa.array([""])), passage)]
+    features = np.concatenate([part for part, _ in encoded])
+    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(bounds) for _, bounds in encoded]))])
     model = PassageAttention.new(features.shape[1], 24, 12, seed)
     random, truth = np.random.default_rng(seed), np.array(labels, float)
     weight = np.array([shares[label] for label in labels])
