@@ -220,19 +220,17 @@ def link_similar(
 
     prefix = F.slice("prefix", F.lit(1), F.col("base"))
     base = prefixes.select("node", "n", "typical", F.posexplode(prefix).alias("place", "token"))
-    centre = base.groupBy("token").agg(
-        F.max(F.struct("typical", "node", "n", "place")).alias("centre"), F.min("node").alias("low"), F.max("node").alias("high")
-    )
-    shared = base.drop("typical").join(centre.filter("low < high").select("token", "centre"), "token")
-    shared = stored(shared, "similar-shared")
+    ends = base.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    shared = stored(base.join(ends.filter("low < high").select("token"), "token"), "similar-shared")
+    centre = shared.groupBy("token").agg(F.max(F.struct("typical", "node", "n", "place")).alias("centre"))
 
-    to_centre = shared.select(F.struct("node", "n", "place").alias("a"), F.col("centre").alias("b"))
+    to_centre = shared.join(centre, "token").select(F.struct("node", "n", "place").alias("a"), F.col("centre").alias("b"))
     pairs = to_centre.filter(_can_match("a", "b", percent)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     links = _verified(pairs, prefixes, nodes, texts, shingle, percent)
 
     known = connected_components(links).withColumnsRenamed({"node": "doc", "component": "group"})
     grouped = nodes.join(known, "doc", "left").select("node", F.coalesce("group", "doc").alias("group"))
-    placed = shared.drop("centre").join(grouped, "node")
+    placed = shared.drop("typical").join(grouped, "node")
     placed = stored(placed.distinct(), "similar-placed")
     mixed = placed.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
     open_ = placed.join(mixed.select("token"), "token", "left_semi")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 #: Bytes of text handled at once; whole documents only, so a longer one forms its own slice.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 

@@ -33,7 +33,7 @@ from tessera.llm.texts import (
 )
 
 #: Bytes of text whose windows are settled together, and that fill one part of the exchange.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 PART_BYTES = 16 << 20
 #: Ids are dealt into shares by their remainder modulo this prime, in SQL and in numpy alike.
 SHARE_PRIME = 1_000_003
