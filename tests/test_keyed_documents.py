@@ -125,3 +125,15 @@ def test_professor_fields(spark, table_dir):
         3: (None, None, None, None, None, None, None),
         4: (None, None, None, None, None, None, None),
     }
+
+
+def test_unusual_but_well_formed_bodies_are_valid(spark, table_dir):
+    # Made-up bodies: a repeated key, a very long number, deep nesting, and broken variants of them.
+    good = ['{"a": 1, "a": 2}', '{"n": ' + "7" * 5000 + "}", '{"x": ' + "[" * 20000 + "]" * 20000 + "}"]
+    bad = ['{"a": 1, "a": }', '{"x": ' + "[" * 20000 + "]" * 19999 + "}", '{"a": 1} {', '[{"a": 1}]']
+    rows = [(i, "rooms", body) for i, body in enumerate(good + bad)]
+    folder = table_dir(uni_docs=(rows, "doc_id long, coll string, body string"))
+    valid = {r["doc_id"]: r["valid"] for r in document_jobs.validate_documents(spark, folder).collect()}
+    assert valid == {i: i < len(good) for i in range(len(rows))}
+    found = document_jobs.find_documents(spark, folder, "rooms", {"a": 2}).collect()
+    assert [r["doc_id"] for r in found] == [0]

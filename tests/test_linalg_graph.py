@@ -151,3 +151,9 @@ def test_pagerank_handles_self_loops_and_sinks(spark, table_dir):
     got = dict(map(tuple, graph_jobs.pagerank_damped(spark, d, iterations=7).collect()))
     expected = _brute_force(lines, 0.85, iterations=7)
     assert got == pytest.approx(expected, rel=1e-12)
+
+
+def test_source_without_targets_is_a_node(spark, table_dir):
+    folder = table_dir(link_lines=([(1, "a\tb"), (2, "lonely"), (3, "b\t")], "line_id long, line string"))
+    ranks = dict(map(tuple, graph_jobs.pagerank_damped(spark, folder).collect()))
+    assert set(ranks) == {"a", "b", "lonely"} and sum(ranks.values()) == pytest.approx(1.0)

@@ -176,3 +176,16 @@ def test_sampled_counter_on_the_edit_table(spark, odd_dir):
     n, distinct = edits.count(), edits.select("event_id").distinct().count()
     assert est % 8 == 0
     assert abs(est - n) <= 6 * math.sqrt(7 * n) + 8 * (n - distinct)
+
+
+def test_constant_column_has_no_correlation_however_it_is_partitioned(spark):
+    df = spark.range(0, 1003, 1, 3).select(F.lit(2.9).alias("x"), (F.col("id") * 1.7).alias("y"), (F.col("id") % 2).alias("s"))
+    assert stats.pearson(df, "x", "y").first()["r"] is None
+    assert [r["r"] for r in stats.pearson(df, "x", "y", by=["s"]).collect()] == [None, None]
+
+
+def test_token_with_a_line_end_fails_also_when_only_counted(spark):
+    # The carriage return is put there on purpose.
+    lines = spark.createDataFrame([(1, "7 12\r")], "line_id long, line string")
+    with pytest.raises(Exception, match="not a decimal integer"):
+        records.space_separated_integers(lines).count()

@@ -75,3 +75,19 @@ def test_total_order_sort_files(spark, odd_dir, tmp_path):
     ranges.sort()
     for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
         assert hi1 < lo2
+
+
+def test_running_maximum_over_sparse_ids_uses_few_buckets(spark):
+    df = spark.range(500).selectExpr("id * 10000000000 as event_id", "(id * 7919) % 500 as v")
+    got = {r["event_id"]: r["front"] for r in ordering.prefix_max_before(df, "event_id", "v", buckets=8).collect()}
+    top = None
+    for i in range(500):
+        assert got[i * 10000000000] == top
+        top = max(top or 0, (i * 7919) % 500)
+
+
+def test_positions_fill_every_requested_range(spark):
+    df = spark.range(4000).selectExpr("id as count")
+    placed = ordering.with_global_position(df, F.col("count"), ["count"], partitions=4)
+    parts = placed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.min("count"), F.max("count")).collect()
+    assert len(parts) == 4 and placed.filter("position <> count + 1").count() == 0
