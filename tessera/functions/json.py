@@ -29,7 +29,7 @@ def _reject_constant(name: str):
 
 
 STRING = re.compile(r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*"')
-INNERMOST = re.compile(r"\[[^\[\]{}]*\]|\{[^\[\]{}]*\}")
+BRACKET = re.compile(r"([\[\]{}])")
 
 
 def _load(text: str):
@@ -37,32 +37,38 @@ def _load(text: str):
     return json.loads(text, parse_int=str, parse_float=str, parse_constant=_reject_constant)
 
 
-def _flatten(text: str) -> str:
-    """Replace strings by empty ones and well-formed innermost arrays and objects by 0."""
+def _is_deep_object(text: str) -> bool:
+    """Check an object nested too deep for the parser: every array and object on its own.
 
-    def shorten(part: re.Match) -> str:
-        try:
-            _load(part[0])
-        except ValueError:
-            return part[0]
-        return "0"
-
-    return INNERMOST.sub(shorten, STRING.sub('""', text))
+    Strings count as empty and checked inner values as 0, so each piece is short and flat.
+    """
+    open_: list[list[str]] = [[]]
+    for part in BRACKET.split(STRING.sub('""', text)):
+        if part in ("[", "{"):
+            open_.append([part])
+        elif part in ("]", "}"):
+            piece = "".join(open_.pop()) + part
+            try:
+                _load(piece)
+            except ValueError:
+                return False
+            if not open_:
+                return False
+            open_[-1].append("0")
+        else:
+            open_[-1].append(part)
+    return len(open_) == 1 and "".join(open_[0]).strip(" \t\n\r") == "0" and text.lstrip(" \t\n\r").startswith("{")
 
 
 def _is_object(text: str | None) -> bool:
     if text is None:
         return False
-    while True:
-        try:
-            return isinstance(_load(text), dict)
-        except ValueError:
-            return False
-        except RecursionError:
-            flatter = _flatten(text)
-            if flatter == text:
-                return False
-            text = flatter
+    try:
+        return isinstance(_load(text), dict)
+    except ValueError:
+        return False
+    except RecursionError:
+        return _is_deep_object(text)
 
 
 def _is_object_batch(bodies: pd.Series) -> pd.Series:
