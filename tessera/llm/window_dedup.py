@@ -184,6 +184,6 @@ def drop_repeated_passages(
         return pa.table([*[left.column(c) for c in kept], *new], names=[*kept, *added.names])
 
     share = F.pmod(F.pmod(F.coalesce(row_id, F.lit(0)), F.lit(SHARE_PRIME)), F.lit(shares)).cast("int")
-    left = docs.select(*kept, docs[text_col].alias("__text"), F.coalesce(row_id, F.lit(NO_ID)).alias("__id"), share.alias("part"))
+    left = docs.select(*kept, docs[text_col].alias("__text"), F.coalesce(row_id, F.lit(NO_ID)).alias("__id"), share.alias("__part"))
     schema = StructType([docs.schema[c] for c in kept] + added.fields)
-    return left.groupBy("part").cogroup(places.groupBy("part")).applyInArrow(drop, schema)
+    return left.groupBy("__part").cogroup(places.groupBy("part")).applyInArrow(drop, schema)
