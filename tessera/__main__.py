@@ -26,8 +26,9 @@ from tessera.plans import (
 )
 from tessera.session import build_session
 from tessera.streaming import jobs as stream_jobs
+from tessera.streaming import live
 
-MODULES = (text_jobs, number_jobs, stats_jobs, sensor_jobs, matrix_jobs, graph_jobs, kv_jobs, document_jobs, edit_jobs, stream_jobs)
+MODULES = (text_jobs, number_jobs, stats_jobs, sensor_jobs, matrix_jobs, graph_jobs, kv_jobs, document_jobs, edit_jobs, stream_jobs, live)
 
 
 def available_jobs() -> dict[str, object]:

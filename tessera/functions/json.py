@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import json
+import json.scanner
 import re
 import sys
 
@@ -89,6 +90,70 @@ def is_json_object(text: str | Column) -> Column:
     return known | _is_object_udf()(F.when(~known, text))
 
 
+class _DeepDecoder(json.JSONDecoder):
+    """A decoder without a limit on nesting: it recurses in Python instead of in C."""
+
+    def __init__(self, **options):
+        super().__init__(**options)
+        self.parse_object, self.parse_array = json.decoder.JSONObject, json.decoder.JSONArray
+        self.scan_once = json.scanner.py_make_scanner(self)
+
+
+def _decode(text: str):
+    """Parse strictly; every number becomes 0.0, since only its type matters."""
+    numbers = dict(parse_int=lambda _: 0.0, parse_float=lambda _: 0.0, parse_constant=_reject_constant)
+    try:
+        return json.loads(text, **numbers)
+    except RecursionError:
+        before = sys.getrecursionlimit()
+        sys.setrecursionlimit(max(before, 4 * len(text) + 1000))
+        try:
+            return _DeepDecoder(**numbers).decode(text)
+        finally:
+            sys.setrecursionlimit(before)
+
+
+TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+
+
+def _fields(text: str | None) -> list[str] | None:
+    """``type:path`` of every field of an object, once each, after an empty entry; null for anything else."""
+    try:
+        document = None if text is None else _decode(text)
+    except ValueError:
+        return None
+    if not isinstance(document, dict):
+        return None
+    found, waiting = {""}, [("", document)]
+    while waiting:
+        prefix, parent = waiting.pop()
+        for name, value in parent.items():
+            # An escaped half of a surrogate pair has no UTF-8 form.
+            path = prefix + name.encode("utf-8", "replace").decode()
+            found.add(f"{TYPE_NAMES[type(value)]}:{path}")
+            if isinstance(value, dict):
+                waiting.append((path + ".", value))
+    return sorted(found)
+
+
+def _fields_batch(bodies: pd.Series) -> pd.Series:
+    return bodies.map(_fields)
+
+
+@functools.cache
+def _fields_udf():
+    return F.pandas_udf(_fields_batch, "array<string>")
+
+
+def object_fields(text: str | Column) -> Column:
+    """The fields of a JSON object at any depth as ``type:dotted.path``, after one empty entry.
+
+    Null if ``text`` is not one well-formed object. Arrays are not entered, and the last value
+    of a repeated name counts.
+    """
+    return _fields_udf()(F.col(text) if isinstance(text, str) else text)
+
+
 def parse_document(text: str | Column) -> Column:
     """The body as a variant, or null when Spark cannot parse it.
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 from decimal import Decimal
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.json import is_json_object, json_path, parse_document, variant_type
+from tessera.functions.json import is_json_object, json_path, object_fields, parse_document, variant_type
 
 NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -87,14 +87,52 @@ def find(docs: DataFrame, where: dict[str, Any] | None, body: str = "body") -> D
     return valid.filter(matches(parse_document(F.col(body)), where))
 
 
+def field_profile(docs: DataFrame, collection: str = "coll", body: str = "body") -> DataFrame:
+    """``collection, path, type, documents, total``: the fields that valid documents really have.
+
+    ``documents`` have a value of that type at that dotted path, of ``total`` in the collection.
+    """
+    found = docs.select(collection, F.explode(object_fields(body)).alias("_field")).groupBy(collection, "_field").count()
+    # The empty entry stands for the document itself.
+    whole = F.max(F.when(F.col("_field") == "", F.col("count"))).over(Window.partitionBy(collection))
+    return found.withColumn("total", whole).filter("_field <> ''").select(
+        collection,
+        F.expr("substr(_field, instr(_field, ':') + 1)").alias("path"),
+        F.substring_index("_field", ":", 1).alias("type"),
+        F.col("count").alias("documents"),
+        "total",
+    )
+
+
+def professor_name(doc: Column) -> Column:
+    """The string at ``Name``, or at ``name`` where there is no ``Name``."""
+    named = field(doc, "Name")
+    return F.when(named.isNotNull(), as_string(named)).otherwise(as_string(field(doc, "name")))
+
+
+def teaching_load(docs: DataFrame) -> DataFrame:
+    """``name, professor, lectures, hours`` for everyone named by a professor or lecture document.
+
+    Both kinds become rows of one aggregation, so no join can multiply a lecture. Names lose
+    outer spaces; hours that are not a number count 0.
+    """
+    valid = with_validity(docs.filter(F.col("coll").isin("professors", "lectures"))).filter("valid")
+    doc = parse_document("body")
+    is_professor = F.col("coll") == "professors"
+    name = F.when(is_professor, professor_name(doc)).otherwise(as_string(field(doc, "taught_by")))
+    given = F.when(~is_professor & is_numeric(field(doc, "hours")), F.try_variant_get(field(doc, "hours"), "$", "double"))
+    named = valid.select(F.trim(name).alias("name"), is_professor.alias("professor"), F.coalesce(given, F.lit(0.0)).alias("hours"))
+    return named.filter("name <> ''").groupBy("name").agg(
+        F.max("professor").alias("professor"), F.count_if(~F.col("professor")).alias("lectures"), F.sum("hours").alias("hours")
+    )
+
+
 def professor_fields(docs: DataFrame, body: str = "body") -> DataFrame:
     """Typed professor columns from valid professor bodies."""
     doc = parse_document(F.col(body))
-    named = field(doc, "Name")
-    name = F.when(named.isNotNull(), as_string(named)).otherwise(as_string(field(doc, "name")))
     return docs.select(
         "doc_id",
-        name.alias("name"),
+        professor_name(doc).alias("name"),
         as_string(field(doc, "rank")).alias("rank"),
         as_long(field(doc, "room"), digits_in_string=True).alias("room"),
         as_string(field(doc, "office.building")).alias("building"),

@@ -14,10 +14,10 @@ import logging
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tessera.session import ensure_checkpoint_dir
+from tessera.session import ensure_checkpoint_dir, new_run_dir
 
 log = logging.getLogger(__name__)
 
@@ -166,3 +166,37 @@ def pagerank(
             break
     links.unpersist()
     return ranks.select("node", "rank")
+
+
+def top_ranked(ranks: DataFrame, links: DataFrame, k: int) -> DataFrame:
+    """``position, node, rank, in_degree`` of the ``k`` highest ranks, a report of bounded size.
+
+    Ranks that agree to 12 decimals tie and are ordered by name. ``in_degree`` counts the
+    distinct sources that link to a node.
+    """
+    order = [F.round("rank", 12).desc(), F.col("node").asc()]
+    top = ranks.orderBy(*order).limit(k).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    sources = links.join(top.select(F.col("node").alias("dst")), "dst", "left_semi").select("src", "dst").distinct()
+    degrees = sources.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("in_degree"))
+    return top.join(degrees, "node", "left").select("position", "node", "rank", F.coalesce("in_degree", F.lit(0)).cast("long").alias("in_degree"))
+
+
+def link_distances(links: DataFrame, nodes: DataFrame, start: str) -> DataFrame:
+    """``node, hops``: the fewest links from ``start`` to each node, null where none lead.
+
+    Breadth first: every step follows the links of the nodes reached last and stores those not
+    reached before in a folder of their own, so a lost executor repeats one step at most. There
+    are as many steps as the longest distance.
+    """
+    spark = links.sparkSession
+    reached = new_run_dir(spark, "link_distances")
+    edges = links.filter("src <> dst").select("src", "dst").distinct().repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    nodes.filter(F.col("node") == start).select("node").distinct().write.parquet(f"{reached}/hops=0")
+    hops = 0
+    while not (latest := spark.read.schema("node string").parquet(f"{reached}/hops={hops}")).isEmpty():
+        hops += 1
+        known = spark.read.schema("node string, hops long").parquet(reached).select("node")
+        following = edges.join(latest.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node")).distinct()
+        following.join(known, "node", "left_anti").write.parquet(f"{reached}/hops={hops}")
+    edges.unpersist()
+    return nodes.select("node").distinct().join(spark.read.schema("node string, hops long").parquet(reached), "node", "left")

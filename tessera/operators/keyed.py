@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ordering import number_versions, quantile_bucket
+
 KEY = ("map_name", "k")
 
 
@@ -44,6 +46,22 @@ def latest_puts(puts: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     )
 
 
+def history(snapshot: DataFrame, puts: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """Every value a key has held: ``key, version, v, valid_from, valid_to``.
+
+    The snapshot's value comes first, then the puts by ``put_ts`` and ``put_id``, retried ones
+    once; ``valid_to`` is null for the last. The writes of a busy key are cut by time.
+    """
+    writes = puts.dropDuplicates(["put_id"]).select(*key, "v", F.col("put_ts").alias("valid_from"), "put_id")
+    period = quantile_bucket(puts.select(F.unix_micros("put_ts").alias("_at")), "_at")
+    writes = writes.withColumn("_at", F.unix_micros("valid_from")).withColumn("_period", period).drop("_at")
+    first = snapshot.select(
+        *key, "v", F.col("written_ts").alias("valid_from"), F.lit(None).cast("long").alias("put_id"), F.lit(-1).alias("_period")
+    )
+    versions = number_versions(first.unionByName(writes), key, "_period", ["valid_from", "put_id"], "valid_from")
+    return versions.select(*key, "version", "v", "valid_from", F.col("next_start").alias("valid_to"))
+
+
 def lookup(gets: DataFrame, table: DataFrame, key: Sequence[str] = KEY, value: str = "v") -> DataFrame:
     """Every request with the table's value for its key, or null for a miss."""
     return gets.join(table.select(*key, value), list(key), "left")

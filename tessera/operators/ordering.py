@@ -9,6 +9,8 @@
 * :func:`prefix_max_before` gives, for each row, the maximum of a value over all rows
   that come strictly earlier, using buckets of the ordering column instead of a
   window over the whole table.
+* :func:`last_known` and :func:`number_versions` look along the rows of each group; large
+  groups are cut at quantiles of the ordering column and spread over many tasks.
 """
 
 from __future__ import annotations
@@ -56,6 +58,17 @@ def _bucket_of(key: Column, bounds: list[float]) -> Column:
     return pick(0, len(bounds))
 
 
+def quantile_bucket(df: DataFrame, order: str, buckets: int | None = None) -> Column:
+    """Number of the range of ``order`` a row falls in, cut at approximate quantiles.
+
+    There are at most ``buckets`` ranges, by default four per shuffle partition, however
+    sparse the values are; only their bounds come to the driver.
+    """
+    n = buckets or 4 * default_partitions(df)
+    bounds = sorted(set(df.stat.approxQuantile(order, [i / n for i in range(1, n)], 0.1 / n))) if n > 1 else []
+    return _bucket_of(F.col(order), bounds)
+
+
 def with_global_position(
     df: DataFrame,
     leading_key: Column,
@@ -132,15 +145,54 @@ def prefix_max_before(
     bucket, are combined in a small window and broadcast back. The first row overall gets
     null.
     """
-    n = buckets or 4 * default_partitions(df)
-    bounds = sorted(set(df.stat.approxQuantile(order, [i / n for i in range(1, n)], 0.1 / n))) if n > 1 else []
-    bucket = _bucket_of(F.col(order), bounds)
-    with_bucket = df.withColumn("_bucket", bucket)
+    with_bucket = df.withColumn("_bucket", quantile_bucket(df, order, buckets))
     within = Window.partitionBy("_bucket").orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, -1)
     local = with_bucket.withColumn("_local", F.max(value).over(within))
-    # At most ``n`` rows: the per-bucket maxima and their running maximum.
+    # One row per bucket: the per-bucket maxima and their running maximum.
     bucket_max = with_bucket.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = bucket_max.select("_bucket", F.max("_bmax").over(earlier).alias("_carry"))
     joined = local.join(F.broadcast(carried), "_bucket")
     return joined.withColumn(name, F.greatest(F.col("_local"), F.col("_carry"))).drop("_bucket", "_local", "_carry")
+
+
+def last_known(
+    df: DataFrame, group: str, order: str, value: str, name: str, include_current: bool = True, buckets: int | None = None
+) -> DataFrame:
+    """Add ``name``: the latest non-null ``value`` of the row's group, null if there is none yet.
+
+    Looks at the rows of smaller ``order``, a unique number, and with ``include_current`` at
+    the row itself. Each range of ``order`` is filled on its own; what a group's earlier ranges
+    end with comes from one row per group and range.
+    """
+    cut = df.withColumn("_bucket", quantile_bucket(df, order, buckets))
+    until = Window.currentRow if include_current else -1
+    within = Window.partitionBy(group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, until)
+    local = cut.withColumn("_local", F.last(value, ignorenulls=True).over(within))
+    known_at = F.when(F.col(value).isNotNull(), F.col(order))
+    ends = cut.groupBy(group, "_bucket").agg(F.max_by(value, known_at).alias("_end"))
+    earlier = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(group, "_bucket", F.last("_end", ignorenulls=True).over(earlier).alias("_carry"))
+    joined = local.join(carried, [group, "_bucket"])
+    return joined.withColumn(name, F.coalesce("_local", "_carry")).drop("_bucket", "_local", "_carry")
+
+
+def number_versions(df: DataFrame, group: Sequence[str], bucket: str, order: Sequence[str], start: str) -> DataFrame:
+    """Add ``version``, 1, 2, ... along ``order`` in each group, and ``next_start``, the next row's ``start``.
+
+    ``bucket`` ascends with ``order`` and cuts large groups: rows are numbered inside (group,
+    bucket), and one row per such part carries the sizes before it and the start after it.
+    """
+    within = Window.partitionBy(*group, bucket).orderBy(*order)
+    local = df.withColumn("_n", F.row_number().over(within)).withColumn("_next", F.lead(start).over(within))
+    first = F.min_by(start, F.struct(*order))
+    parts = df.groupBy(*group, bucket).agg(F.count(F.lit(1)).alias("_size"), first.alias("_first"))
+    along = Window.partitionBy(*group).orderBy(bucket)
+    before = F.coalesce(F.sum("_size").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = parts.select(*group, bucket, before.alias("_before"), F.lead("_first").over(along).alias("_after"))
+    joined = local.join(placed, [*group, bucket])
+    return (
+        joined.withColumn("version", (F.col("_before") + F.col("_n")).cast("long"))
+        .withColumn("next_start", F.coalesce("_next", "_after"))
+        .drop("_n", "_next", "_before", "_after")
+    )

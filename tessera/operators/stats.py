@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -132,3 +132,28 @@ def sum_numbers(lines: DataFrame, text: str = "line") -> DataFrame:
 
     values = space_separated_integers(lines, text, keep=())
     return values.agg(F.sum("value").cast("long").alias("total"))
+
+
+def quartile_fences(df: DataFrame, group: str, value: str, factor: float = 1.5) -> DataFrame:
+    """``group, low, high``: exact quartiles widened by ``factor`` times their distance.
+
+    Equal values are counted first, so a large group costs its distinct values. With ``n``
+    values in ascending order the quartiles stand at ``(n - 1) / 4`` and ``3 (n - 1) / 4`` from
+    the first, interpolated linearly.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(group, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_times"))
+    of_group = Window.partitionBy(group)
+    ranked = counts.select(
+        group, "_v", F.sum("_times").over(of_group.orderBy("_v")).alias("_upto"), F.sum("_times").over(of_group).alias("_n")
+    )
+
+    def at(place: str) -> Column:
+        return F.min(F.when(F.col("_upto") > F.expr(place), F.col("_v")))
+
+    def quartile(k: int) -> Column:
+        lower, upper = at(f"({k} * (_n - 1)) div 4"), at(f"({k} * (_n - 1) + 3) div 4")
+        return lower + F.max(F.expr(f"({k} * (_n - 1)) % 4")) / 4 * (upper - lower)
+
+    quartiles = ranked.groupBy(group).agg(quartile(1).alias("_q1"), quartile(3).alias("_q3"))
+    reach = F.lit(float(factor)) * (F.col("_q3") - F.col("_q1"))
+    return quartiles.select(group, (F.col("_q1") - reach).alias("low"), (F.col("_q3") + reach).alias("high"))

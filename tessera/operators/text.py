@@ -19,6 +19,7 @@ from tessera.functions.tokens import (
     word_tokens,
     word_tokens_keep_empty,
 )
+from tessera.operators.ordering import last_known
 
 Tokenizer = Callable[[Column], Column]
 
@@ -96,6 +97,19 @@ def speaker_turns(lines: DataFrame, text: str = "line", by: Sequence[str] = ())
     return named.filter(F.col("speaker") != "").groupBy(*by, "speaker").agg(F.count(F.lit(1)).alias("turns"))
 
 
+def split_speaker(
+    lines: DataFrame, text: str = "line", keep: Sequence[str] = (), skip_prefix: str | None = "Quelle:"
+) -> DataFrame:
+    """``keep``, ``speaker`` (empty unless the line opens a turn) and ``rest``, the line after that name.
+
+    Lines starting with ``skip_prefix`` are left out.
+    """
+    kept = lines if skip_prefix is None else lines.filter(~F.col(text).startswith(skip_prefix))
+    named = kept.select(*keep, F.col(text).alias("_line"), speaker_name(F.col(text)).alias("speaker"))
+    # The name is a prefix of its line; an empty name leaves the whole line.
+    return named.select(*keep, "speaker", F.expr("substr(_line, char_length(speaker) + 1)").alias("rest"))
+
+
 def speaker_word_stats(lines: DataFrame, text: str = "line", skip_prefix: str | None = "Quelle:") -> DataFrame:
     """``(kind, term, count)``: speaker turns and lower-cased word occurrences.
 
@@ -103,11 +117,7 @@ def speaker_word_stats(lines: DataFrame, text: str = "line", skip_prefix: str |
     for its speaker and the rest of the line counts as words; every other line
     counts as words only. Both kinds come from one scan and one aggregation.
     """
-    kept = lines if skip_prefix is None else lines.filter(~F.col(text).startswith(skip_prefix))
-    named = kept.select(F.col(text).alias("_line"), speaker_name(F.col(text)).alias("speaker"))
-    # The label is a prefix of its line, so the rest starts right after the name.
-    rest = F.when(F.col("speaker") != F.lit(""), F.expr("substr(_line, char_length(speaker) + 1)")).otherwise(F.col("_line"))
-    per_line = named.select("speaker", F.lower(rest).alias("rest"))
+    per_line = split_speaker(lines, text, skip_prefix=skip_prefix).select("speaker", F.lower("rest").alias("rest"))
     has_speaker = F.col("speaker") != F.lit("")
     no_speaker = F.array().cast("array<string>")
     # The speaker, if any, goes first in each line's term array; position 0 marks it.
@@ -146,3 +156,36 @@ def sampled_token_count(
     tokens = tokenize(lines, text, tokenizer, keep=(line_id,), token="word")
     kept = tokens.filter(hashing.keep_one_in_power_of_two(exponent, seed, F.col(line_id), F.col("pos")))
     return kept.groupBy("word").agg((F.count(F.lit(1)) * F.lit(1 << exponent)).cast("long").alias("estimate"))
+
+
+def speaker_word_counts(lines: DataFrame) -> DataFrame:
+    """``work_id, speaker, word, count, rank``: lower-cased words of each speaker's turns in a play.
+
+    A turn lasts from its speaker line to the next one of the play; lines before the first
+    belong to nobody. ``rank`` orders a speaker's words by count, then word.
+    """
+    split = split_speaker(lines, keep=("work_id", "line_id"))
+    opened = split.withColumn("opens", F.nullif("speaker", F.lit(""))).drop("speaker")
+    spoken = last_known(opened, "work_id", "line_id", "opens", "speaker").filter("speaker is not null")
+    counts = word_count(spoken, F.lower("rest"), by=("work_id", "speaker"))
+    by_count = Window.partitionBy("work_id", "speaker").orderBy(F.col("count").desc(), "word")
+    return counts.withColumn("rank", F.row_number().over(by_count).cast("long"))
+
+
+def speaker_replies(lines: DataFrame) -> DataFrame:
+    """``work_id, speaker, replier, replies``: how often a turn of ``replier`` directly follows one of ``speaker``."""
+    turns = lines.select("work_id", "line_id", speaker_name("line").alias("replier")).filter("replier <> ''")
+    answered = last_known(turns, "work_id", "line_id", "replier", "speaker", include_current=False)
+    pairs = answered.filter("speaker is not null").groupBy("work_id", "speaker", "replier")
+    return pairs.agg(F.count(F.lit(1)).alias("replies"))
+
+
+def characteristic_words(lines: DataFrame, document: str, documents: int, text: str = "line") -> DataFrame:
+    """``document, word, count, files, weight``: words weighted by ``count * ln(documents / files)``.
+
+    ``files`` is the number of documents that hold the word and ``documents`` that of all.
+    """
+    counts = word_count(lines, text, by=(document,))
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    weight = F.col("count") * F.log(F.lit(float(documents)) / F.col("files"))
+    return counts.join(files, "word").select(document, "word", "count", "files", weight.alias("weight"))

@@ -109,3 +109,28 @@ SELECT doc_id,
   {_typed('$.faculty', 'string')} AS faculty
 FROM d
 """
+
+
+def document_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``coll, path, type, documents, total``: which fields each collection's documents have."""
+    return documents.field_profile(_docs(spark, data_dir))
+
+
+def teaching_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``name, professor, lectures, hours``: how much everyone teaches."""
+    return documents.teaching_load(_docs(spark, data_dir))
+
+
+TEACHING_LOAD_SQL = f"""
+WITH l AS (
+  SELECT CAST(body AS JSON) AS j FROM uni_docs
+  WHERE coll = 'lectures' AND json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END::JSON) = 'OBJECT'),
+named AS (
+  SELECT trim(name) AS name, true AS professor, 0 AS lectures, 0.0 AS hours FROM ({PROFESSORS_SQL})
+  UNION ALL
+  SELECT trim({_typed('$.taught_by', 'string')}), false, 1,
+         CASE WHEN json_type(j, '$.hours') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.hours') AS DOUBLE) ELSE 0 END
+  FROM l)
+SELECT name, bool_or(professor) AS professor, CAST(sum(lectures) AS BIGINT) AS lectures, CAST(sum(hours) AS DOUBLE) AS hours
+FROM named WHERE name <> '' GROUP BY name
+"""

@@ -110,3 +110,22 @@ def _damped_pagerank_sql(iterations: int, damping: float) -> str:
 
 
 PAGERANK_DAMPED_SQL = _damped_pagerank_sql(20, 0.85)
+
+
+def pagerank_top_nodes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``position, node, rank, in_degree`` of the ``k`` nodes ranked highest by :func:`pagerank_damped`."""
+    return graph.top_ranked(pagerank_damped(spark, data_dir), parse_adjacency(spark, data_dir), k)
+
+
+PAGERANK_TOP_NODES_SQL = f"""
+WITH ranks AS ({PAGERANK_DAMPED_SQL}), degrees AS (SELECT dst AS node, count(*) AS n FROM ({_EDGES_SQL}) GROUP BY dst)
+SELECT CAST(row_number() OVER (ORDER BY round(rank, 12) DESC, node) AS INTEGER) AS position, node, rank, coalesce(n, 0) AS in_degree
+FROM ranks LEFT JOIN degrees USING (node) ORDER BY position LIMIT 10
+"""
+
+
+def link_distances(spark: SparkSession, data_dir: str, start: str = "n1") -> DataFrame:
+    """``node, hops``: the fewest links that lead from ``start`` to every node, null if none do."""
+    links = parse_adjacency(spark, data_dir).filter("src <> ''")
+    sources = graph.adjacency_sources(read_table(spark, data_dir, "link_lines", ["line"]))
+    return graph.link_distances(links, graph.graph_nodes(links).union(sources), start)

@@ -65,3 +65,20 @@ KV_PUT_GET_SQL = f"""
 WITH st AS ({KV_UPSERT_SQL})
 SELECT g.get_id, g.map_name, g.k, st.v FROM kv_gets g LEFT JOIN st ON g.map_name = st.map_name AND g.k = st.k
 """
+
+
+def kv_history_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every value each key has held with its time span, written as a table (``<run>``) and read back."""
+    run = new_run_dir(spark, "kv_history", output_dir)
+    keyed.history(_snapshot(spark, data_dir), _puts(spark, data_dir)).write.mode("errorifexists").parquet(run)
+    return spark.read.parquet(run)
+
+
+KV_HISTORY_SQL = """
+WITH w AS (
+  SELECT map_name, k, v, written_ts AS ts, 0 AS prio, NULL::BIGINT AS put_id FROM kv_snapshot
+  UNION ALL
+  SELECT DISTINCT map_name, k, v, put_ts, 1, put_id FROM kv_puts)
+SELECT map_name, k, row_number() OVER o AS version, v, ts AS valid_from, lead(ts) OVER o AS valid_to
+FROM w WINDOW o AS (PARTITION BY map_name, k ORDER BY prio, ts, put_id)
+"""

@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators import ordering, records
+from tessera.operators import ordering, records, stats
 from tessera.session import new_run_dir, output_root, path_exists
 from tessera.sources.tables import read_table
 from tessera.sources.text import parse_tab_pair, read_text_values, write_kv_text
@@ -130,19 +130,22 @@ FROM ({_VALID_SQL}) GROUP BY station_id, year, month
 """
 
 
+def _value_summary(readings: DataFrame, *group: str) -> DataFrame:
+    return readings.groupBy(*group).agg(
+        F.count(F.lit(1)).cast("long").alias("readings"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"),
+    )
+
+
 def sensor_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar month: ``readings`` (valid lines), ``min_value``, ``max_value`` and ``mean_value``.
 
     One aggregation over the valid readings, combined per task before the shuffle;
     repeated lines count each time.
     """
-    readings = valid_readings(spark, data_dir)
-    return readings.groupBy("year_month").agg(
-        F.count(F.lit(1)).cast("long").alias("readings"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-    )
+    return _value_summary(valid_readings(spark, data_dir), "year_month")
 
 
 SENSOR_MONTHLY_SUMMARY_SQL = f"""
@@ -150,3 +153,36 @@ SELECT printf('%04d-%02d', year, month) AS year_month, CAST(count(*) AS BIGINT)
        min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
 FROM ({_VALID_SQL}) GROUP BY year, month
 """
+
+
+def station_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of :func:`sensor_monthly_summary` for every station and month."""
+    return _value_summary(valid_readings(spark, data_dir), "station_id", "year_month")
+
+
+STATION_MONTHLY_STATS_SQL = f"""
+SELECT station_id, printf('%04d-%02d', year, month) AS year_month, count(*) AS readings,
+       min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
+FROM ({_VALID_SQL}) GROUP BY station_id, year, month
+"""
+
+
+def sensor_outliers(spark: SparkSession, data_dir: str, factor: float = 1.5) -> DataFrame:
+    """``line_id, station_id, day, value, low, high``: readings far outside their station's quartiles.
+
+    ``low`` and ``high`` lie ``factor`` times the quartile distance below the lower and above
+    the upper quartile of the station's valid readings.
+    """
+    readings = valid_readings(spark, data_dir)
+    fences = stats.quartile_fences(readings, "station_id", "value", factor)
+    day = F.make_date("year", "month", "day").alias("day")
+    outside = readings.join(fences, "station_id").filter("value < low or value > high")
+    return outside.select("line_id", "station_id", day, "value", "low", "high")
+
+
+SENSOR_OUTLIERS_SQL = f"""
+WITH r AS ({_VALID_SQL}),
+q AS (SELECT station_id, quantile_cont(value::DOUBLE, 0.25) AS q1, quantile_cont(value::DOUBLE, 0.75) AS q3 FROM r GROUP BY station_id)
+SELECT line_id, station_id, make_date(year, month, day) AS day, value, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
+FROM r JOIN q USING (station_id) WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)
+"""

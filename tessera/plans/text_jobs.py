@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.tokens import word_tokens, word_tokens_keep_empty
 from tessera.operators import ordering, text
-from tessera.session import new_run_dir
+from tessera.session import new_run_dir, output_root
 from tessera.sources.sequence import read_sequence_file, write_sequence_file
 from tessera.sources.tables import read_table
-from tessera.sources.text import parse_tab_pair, read_text_values, write_kv_text, write_sorted_text
+from tessera.sources.text import parse_tab_pair, read_lines, read_text_values, write_kv_text, write_sorted_text
 
 log = logging.getLogger(__name__)
 
@@ -242,16 +242,18 @@ GROUP BY word
 
 
 def word_count_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int = 4
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int = 4, text_path: str | None = None
 ) -> DataFrame:
     """Delimiter word counts written as ``word<TAB>count`` text.
 
+    Counts the words of the text files at ``text_path`` or, by default, those of all play lines.
+
     The output goes to a new folder named after the run time (never an existing
     one), in ``partitions`` files split by a hash of the word, each sorted by word.
     Returns the rows read back from those files.
     """
     run = new_run_dir(spark, "wc", output_dir)
-    counts = delimiter_word_counts(spark, data_dir)
+    counts = text.word_count(read_lines(spark, text_path)) if text_path else delimiter_word_counts(spark, data_dir)
     write_kv_text(counts, run, "word", "count", partitions)
     return parse_tab_pair(read_text_values(spark, run), "word", "count", "string", "long", last_tab=True)
 
@@ -357,6 +359,62 @@ terms AS (
 SELECT kind, term, CAST(count(*) AS BIGINT) AS count FROM terms GROUP BY kind, term
 """
 
+
+def word_count_by_speaker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``work_id, speaker, word, count, rank``: the words of every speaker's turns, most used first."""
+    return text.speaker_word_counts(_lines(spark, data_dir, "line_id", "work_id", "line"))
+
+
+WORD_COUNT_BY_SPEAKER_SQL = r"""
+WITH kept AS (
+  SELECT work_id, line_id, line, regexp_extract(line, '^(\p{Lu}[\p{Lu} -]*\p{Lu}) *(?:[:.(]|$)', 1) AS name
+  FROM script_lines WHERE NOT starts_with(line, 'Quelle:')),
+spoken AS (
+  SELECT work_id, last_value(nullif(name, '') IGNORE NULLS) OVER (PARTITION BY work_id ORDER BY line_id) AS speaker,
+         lower(substr(line, length(name) + 1)) AS rest
+  FROM kept),
+words AS (
+  SELECT work_id, speaker, unnest(regexp_extract_all(rest, '[^ \r\n.,;:!?#"()''*-]+')) AS word
+  FROM spoken WHERE speaker IS NOT NULL)
+SELECT work_id, speaker, word, count(*) AS count,
+       row_number() OVER (PARTITION BY work_id, speaker ORDER BY count(*) DESC, word) AS rank
+FROM words GROUP BY work_id, speaker, word
+"""
+
+
+def speaker_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``work_id, speaker, replier, replies``: who answers whom in each play."""
+    return text.speaker_replies(_lines(spark, data_dir, "line_id", "work_id", "line"))
+
+
+SPEAKER_REPLIES_SQL = r"""
+WITH turns AS (
+  SELECT work_id, line_id, regexp_extract(line, '^(\p{Lu}[\p{Lu} -]*\p{Lu}) *(?:[:.(]|$)', 1) AS replier FROM script_lines),
+pairs AS (
+  SELECT work_id, lag(replier) OVER (PARTITION BY work_id ORDER BY line_id) AS speaker, replier FROM turns WHERE replier <> '')
+SELECT work_id, speaker, replier, count(*) AS replies FROM pairs WHERE speaker IS NOT NULL GROUP BY ALL
+"""
+
+# ---------------------------------------------------------------- folders of text files
+
+
+def text_folder_keywords(spark: SparkSession, input_dir: str | None = None, output_dir: str | None = None) -> DataFrame:
+    """``file, word, count, files, weight``: how characteristic each word is of each text file.
+
+    Reads the UTF-8 files of ``input_dir``, by default ``texts`` below the output root, names
+    them without ``.txt`` and writes the rows to a new folder below ``output_dir``. Files
+    without words count as files too.
+    """
+    folder = input_dir or f"{output_root(spark)}/texts"
+    run = new_run_dir(spark, "keywords", output_dir)
+    lines = spark.read.text(folder)
+    # File names come percent-encoded, with a plus sign standing for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    named = lines.select(F.regexp_replace(name, r"\.txt$", "").alias("file"), "value")
+    text.characteristic_words(named, "file", len(lines.inputFiles()), "value").write.mode("errorifexists").parquet(run)
+    return spark.read.parquet(run)
+
+
 # ---------------------------------------------------------------- sampling
 
 
