@@ -3,7 +3,8 @@
 Documents are ordered by a random key, the hash of the text and then of the id. The borders
 between shards are found by counting: each round places candidate borders, counts the exact
 bytes between them across all partitions and narrows every border to the gap that holds its
-target. Once all borders are within the tolerance, the rows are exchanged once.
+target. Once all borders are within the tolerance, the rows are exchanged once, in cells that
+are far smaller than a shard.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from tessera.llm.storage import stored
 
 KEY_DIGITS = 32
+#: Leading digits of the hashes of text and id that name a cell: about a million cells, and
+#: 4096 for the copies of a single text.
+TEXT_DIGITS, ID_DIGITS = 2, 3
 
 
 @dataclass
@@ -110,7 +114,6 @@ def shard_by_size(
     text_col: str = "text",
     id_col: str = "doc_id",
     tolerance: float = 0.01,
-    pieces: int = 4,
 ) -> DataFrame:
     """Deal documents into ``shards`` of nearly equal bytes, in a random but fixed order.
 
@@ -118,24 +121,26 @@ def shard_by_size(
     from 0 and ``slot``, the gapless place in the shard from 0. Equal texts are neighbours and
     share a shard unless a border has to cut their group. Rows that repeat both id and text
     keep together. An empty table gives an empty result; columns named like a new one are
-    replaced. Each shard is sorted in ``pieces`` tasks, so a task never holds a whole shard.
+    replaced. Slots are dealt cell by cell, from the number of rows in earlier cells, so a shard
+    spreads over as many tasks as the session's shuffles have.
     """
     text, row_id = docs[text_col], docs[id_col]
     size = (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long")
     key = _order_key(text, row_id)
     keys = stored(docs.select(key.alias("key"), size.alias("size")), "shard-keys")
-    borders = find_borders(keys, shards * pieces, tolerance * pieces / 2)
-
-    def piece(of: Column) -> Column:
-        return F.size(F.filter(F.lit(borders), lambda border: border <= of)) if borders else F.lit(0)
-
-    counts = dict(keys.groupBy(piece(F.col("key"))).count().collect())
-    before = [sum(counts.get(p, 0) for p in range(q - q % pieces, q)) for q in range(shards * pieces)]
-    placed = docs.withColumns({"size": size, "__key": key}).withColumn("__piece", piece(F.col("__key")))
-    place = F.row_number().over(Window.partitionBy("__piece").orderBy("__key")) - 1
-    slot = place + F.get(F.lit(before), F.col("__piece")).cast("long")
-    return (
-        placed.withColumn("slot", slot)
-        .withColumn("shard", F.floor(F.col("__piece") / pieces).cast("int"))
-        .drop("__key", "__piece")
+    borders = find_borders(keys, shards, tolerance / 2)
+
+    def cell(of: Column) -> dict[str, Column]:
+        shard = F.size(F.filter(F.lit(borders), lambda border: border <= of)) if borders else F.lit(0)
+        digits = F.concat(F.substring(of, 1, TEXT_DIGITS), F.substring(of, KEY_DIGITS // 2 + 1, ID_DIGITS))
+        return {"__shard": shard, "__cell": digits}
+
+    counts = keys.withColumns(cell(F.col("key"))).groupBy("__shard", "__cell").count()
+    earlier = Window.partitionBy("__shard").orderBy("__cell").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("__shard", "__cell", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__before"))
+    place = F.row_number().over(Window.partitionBy("__shard", "__cell").orderBy("__key")) - 1
+    placed = docs.withColumns({"size": size, "__key": key}).withColumns(cell(F.col("__key"))).withColumn("__place", place)
+    joined = placed.join(before, ["__shard", "__cell"])
+    return joined.withColumns({"slot": F.col("__before") + F.col("__place"), "shard": F.col("__shard")}).drop(
+        "__shard", "__cell", "__key", "__place", "__before"
     )

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tessera.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-RANGES = 1024
+#: Leading bits of the random key that name a range: 65,536 ranges a source.
+RANGE_BITS = 16
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most_repeats: int) -> DataFrame:
@@ -63,7 +64,7 @@ def mix_sources(
     table gives an empty result; columns named like a new one are replaced.
     """
     key = F.xxhash64(F.lit(seed), docs[id_col])
-    part = F.shiftrightunsigned(key, 54).cast("int")
+    part = F.shiftrightunsigned(key, 64 - RANGE_BITS).cast("int")
     size = F.coalesce(F.regexp_count(docs[text_col], F.lit(WORD)), F.lit(0)).cast("long")
     named, name = docs[source_col].isNotNull(), F.coalesce(docs[source_col], F.lit(""))
     keyed = docs.withColumns({"size": size, "__key": key, "__part": part, "__named": named, "__name": name})
