@@ -2,7 +2,9 @@
 
 A byte-pair vocabulary packs several characters of any language or identifier into a token,
 but a random string falls apart into very short ones. Long strings that yield few characters
-per token are therefore reported, unless they are known digests or identifiers.
+per token are therefore reported, unless they are known digests or identifiers. Readable text
+in front of a random string must not hide it, as in a path or behind a long name, so the parts of
+a string are judged as well.
 """
 
 from __future__ import annotations
@@ -10,7 +12,8 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -31,6 +34,13 @@ KNOWN = re.compile(
     r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}",
     re.IGNORECASE,
 )
+#: Marks that can join a string to others.
+JOINTS = ("+", "/", "_", "=", "-")
+#: Letters and digits of a string up to the next joint, in group 1. Of several marks in a row only the first
+#: is a joint and the others belong to the part behind them; marks at the end belong to the last part.
+PART = re.compile(
+    rf"([+/_=-]*+(?:(?P<known>{KNOWN.pattern})(?![a-z0-9])|[a-z0-9]++(?:[+/_=-]++$)?)?)[+/_=-]?", re.IGNORECASE | re.ASCII
+)
 #: How the vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -67,23 +77,48 @@ def _suspects(part: Texts, length: int) -> np.ndarray:
     return np.unique(np.searchsorted(part.offsets, np.concatenate(hits), "right") - 1)
 
 
-def _is_random(string: str, tokens: Callable[[str], list[int]], least_efficiency: float) -> bool:
-    """Whether ``string`` mixes kinds of characters, is no known format and tokenizes badly."""
-    kinds = sum(re.search(kind, string) is not None for kind in ("[0-9]", "[A-Z]", "[a-z]"))
-    return kinds > 1 and not KNOWN.fullmatch(string) and len(string) < least_efficiency * len(tokens(string))
+def _outside(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """``text`` with blanks in place of the spans and of the marks that join them to other text."""
+    left = list(text)
+    for _, start, end in spans:
+        start -= text[start - 1 : start] in JOINTS
+        end += text[end : end + 1] in JOINTS
+        left[start:end] = " " * (end - start)
+    return "".join(left)
+
+
+def _random_spans(
+    text: str, start: int, end: int, length: int, least_efficiency: float, tokens: Callable[[str], list[int]]
+) -> Iterator[tuple[int, int]]:
+    """The string from ``start`` to ``end`` if it is random, or else every random stretch of its parts."""
+
+    def is_inefficient(string: str) -> bool:
+        return len(string) < least_efficiency * len(tokens(string))
+
+    def is_random(string: str) -> bool:
+        kinds = sum(re.search(kind, string) is not None for kind in ("[0-9]", "[A-Z]", "[a-z]"))
+        return len(string) >= length and kinds > 1 and not KNOWN.fullmatch(string) and is_inefficient(string)
+
+    if is_random(text[start:end]):
+        yield start, end
+        return
+    for inefficient, group in groupby(PART.finditer(text, start, end), lambda part: not part["known"] and is_inefficient(part[1])):
+        parts = list(group)
+        low, high = parts[0].start(1), parts[-1].end(1)
+        if inefficient and is_random(text[low:high]):
+            yield low, high
 
 
 def _scan(text: str, length: int, least_efficiency: float, tokens: Callable[[str], list[int]]) -> list[dict]:
-    spans = [("assign", m) for m in ASSIGN.finditer(text) if len(m[2]) >= VALUE_LENGTH]
-    spans += [("access", m) for m in ACCESS.finditer(text) if len(m[0]) >= ACCESS_LENGTH]
-    spans += [("hex", m) for m in HEX.finditer(text) if len(m[0]) >= HEX_LENGTH]
-    known = [m.span() for _, m in spans]
-    for m in STRING.finditer(text):
-        if len(m[0]) >= length and not any(a < m.end() and m.start() < b for a, b in known):
-            if _is_random(m[0], tokens, least_efficiency):
-                spans.append(("random", m))
-    spans.sort(key=lambda span: (span[1].start(), KINDS.index(span[0])))
-    return [{"kind": kind, "start": m.start(), "end": m.end()} for kind, m in spans]
+    spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= VALUE_LENGTH]
+    spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= ACCESS_LENGTH]
+    spans += [("hex", *m.span()) for m in HEX.finditer(text) if len(m[0]) >= HEX_LENGTH]
+    left = _outside(text, spans) if spans else text
+    for m in STRING.finditer(left):
+        if len(m[0]) >= length:
+            spans += [("random", *span) for span in _random_spans(left, *m.span(), length, least_efficiency, tokens)]
+    spans.sort(key=lambda span: (span[1], KINDS.index(span[0])))
+    return [{"kind": kind, "start": start, "end": end} for kind, start, end in spans]
 
 
 def find_secrets(
@@ -98,11 +133,13 @@ def find_secrets(
 
     Places count characters, the end excluded. Kinds: ``assign`` (a value given to a name such
     as password or token), ``access`` (a cloud access key id), ``hex`` (24 or more hexadecimal
-    digits) and ``random``: a string of at least ``length`` characters that none of these
-    touches and that gives fewer than ``least_efficiency`` characters per token. ``vocabulary``
-    is the path of a .tiktoken rank file, by default byte_bpe_50k.tiktoken in TOKENIZER_DIR; it
-    is read here and sent to the workers. A null or empty text has no secrets. ``keep`` names
-    the columns that stay, all by default; a new column replaces one of the same name.
+    digits) and ``random``: a string of at least ``length`` characters outside all of these that
+    gives fewer than ``least_efficiency`` characters per token. If a string gives more, its parts
+    between + / _ = and - are tested, neighbours that all give fewer being taken together.
+    ``vocabulary`` is the path of a .tiktoken rank file, by default byte_bpe_50k.tiktoken in
+    TOKENIZER_DIR; it is read here and sent to the workers. A null or empty text has no secrets.
+    ``keep`` names the columns that stay, all by default; a new column replaces one of the same
+    name.
     """
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = lines.read()
