@@ -27,7 +27,7 @@ from tessera.llm.storage import stored
 #: Nodes that form one parent.
 RUN = 8
 #: Levels that one task adds above the nodes of its block.
-LIFT = 5
+LIFT = 4
 #: Neighbouring leaves whose proofs are made together.
 PART = RUN**4
 #: Number of the tree that joins the tops of all groups; the groups count from 0.

@@ -62,7 +62,7 @@ def docs(spark):
 @pytest.mark.parametrize("part", [4096, 37])
 def test_proofs_equal_those_of_trees_built_in_memory(docs, monkeypatch, part):
     monkeypatch.setattr(merkle_manifest, "PART", part)
-    monkeypatch.setattr(merkle_manifest, "LIFT", 5 if part > 100 else 1)
+    monkeypatch.setattr(merkle_manifest, "LIFT", 4 if part > 100 else 1)
     proofs = prove_rows(build_manifest(docs, COLUMNS)).withColumn("folded", fold_proof(F.col("leaf"), F.col("proof")))
     rows = proofs.collect()
     found = [(r["doc_id"], r["leaf"], r["subroot"], r["root"], "".join(s["before"] + s["after"] for s in r["proof"])) for r in rows]
