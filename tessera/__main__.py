@@ -20,15 +20,16 @@ from tessera.plans import (
     kv_jobs,
     matrix_jobs,
     number_jobs,
+    phrase_jobs,
     sensor_jobs,
     stats_jobs,
     text_jobs,
 )
 from tessera.session import build_session
 from tessera.streaming import jobs as stream_jobs
-from tessera.streaming import live
+from tessera.streaming import follow, live
 
-MODULES = (text_jobs, number_jobs, stats_jobs, sensor_jobs, matrix_jobs, graph_jobs, kv_jobs, document_jobs, edit_jobs, stream_jobs, live)
+MODULES = (text_jobs, number_jobs, stats_jobs, sensor_jobs, matrix_jobs, graph_jobs, kv_jobs, document_jobs, edit_jobs, phrase_jobs, stream_jobs, live, follow)
 
 
 def available_jobs() -> dict[str, object]:

@@ -127,6 +127,35 @@ def teaching_load(docs: DataFrame) -> DataFrame:
     )
 
 
+def references(docs: DataFrame) -> DataFrame:
+    """``doc_id, kind, number, found``: lectures and rooms that professors name, and how many documents have that number.
+
+    Numbers are whole JSON numbers or strings of digits, compared by value; a number named twice by
+    a document gives one row, and anything else at its place gives none.
+    """
+    valid = with_validity(docs).filter("valid")
+    doc = parse_document("body")
+
+    def number(value: Column) -> Column:
+        return as_long(value, digits_in_string=True)
+
+    def numbered(collection: str, kind: str, numbers: Column) -> DataFrame:
+        own = valid.filter(F.col("coll") == collection)
+        return own.select("doc_id", F.lit(kind).alias("kind"), F.explode(numbers).alias("number")).filter("number is not null")
+
+    courses = field(doc, "courses")
+    lectures = F.when(variant_type(courses).startswith("ARRAY"), F.try_variant_get(courses, "$", "array<variant>"))
+    named = numbered("professors", "lecture", F.transform(lectures, number)).unionByName(
+        numbered("professors", "room", F.array(number(field(doc, "room"))))
+    )
+    there = numbered("lectures", "lecture", F.array(number(field(doc, "lecture_no")))).unionByName(
+        numbered("rooms", "room", F.array(number(field(doc, "room"))))
+    )
+    counts = there.groupBy("kind", "number").agg(F.count(F.lit(1)).alias("found"))
+    joined = named.distinct().join(counts, ["kind", "number"], "left")
+    return joined.select("doc_id", "kind", "number", F.coalesce("found", F.lit(0)).alias("found"))
+
+
 def professor_fields(docs: DataFrame, body: str = "body") -> DataFrame:
     """Typed professor columns from valid professor bodies."""
     doc = parse_document(F.col(body))

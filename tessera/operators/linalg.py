@@ -1,6 +1,6 @@
-"""Sparse matrix-vector products on ``(i, j, value)`` cells and ``(j, value)`` entries.
+"""Sparse matrix products on ``(i, j, value)`` cells and ``(j, value)`` vector entries.
 
-The product is an equi-join on the column index followed by a sum per row. Cells
+The matrix-vector product is an equi-join on the column index followed by a sum per row. Cells
 sharing a column meet their vector entry in the join instead of being copied; a
 column shared by many rows is a skewed join key, which adaptive execution splits,
 and a vector small enough at run time is broadcast by adaptive execution.
@@ -47,3 +47,24 @@ def cell_products_from_entries(entries: DataFrame) -> DataFrame:
     cells = summed.filter(F.col("_tag") == "M").select("i", "j", "value")
     vector = summed.filter(F.col("_tag") == "V").select("j", F.col("value").alias("entry"))
     return cells.join(vector, "j").select("i", "j", (F.col("value") * F.col("entry")).cast("long").alias("product"))
+
+
+def gram_matrix(cells: DataFrame, cells_per_block: int = 2_000) -> DataFrame:
+    """``(j, k, value)``: the transposed matrix times the matrix, for all columns that share a row.
+
+    Every pair of cells of a row gives one product, so a long row is the heavy part, not a popular
+    column, whose products are summed before the shuffle. The cells of a long row are dealt into
+    ``g`` groups, and each of the ``g * g`` blocks of that grid is joined on its own. Only
+    products with ``j <= k`` are formed; the rest follows by symmetry.
+    """
+    summed = summed_cells(cells)
+    lengths = summed.groupBy("i").agg(F.ceil(F.count(F.lit(1)) / F.lit(cells_per_block)).cast("int").alias("_groups"))
+    dealt = summed.join(lengths.filter("_groups > 1"), "i", "left").withColumn("_groups", F.coalesce("_groups", F.lit(1)))
+    own = F.pmod(F.xxhash64("j"), F.col("_groups")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("_groups") - 1))
+    left = dealt.select("i", "j", F.col("value").alias("_left"), own.alias("_a"), every.alias("_b"))
+    right = dealt.select("i", F.col("j").alias("k"), F.col("value").alias("_right"), own.alias("_b"), every.alias("_a"))
+    products = left.join(right, ["i", "_a", "_b"]).filter("j <= k")
+    upper = products.groupBy("j", "k").agg(F.sum(F.col("_left") * F.col("_right")).cast("long").alias("value"))
+    lower = upper.filter("j < k").select(F.col("k").alias("j"), F.col("j").alias("k"), "value")
+    return upper.unionByName(lower)

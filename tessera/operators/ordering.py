@@ -9,8 +9,8 @@
 * :func:`prefix_max_before` gives, for each row, the maximum of a value over all rows
   that come strictly earlier, using buckets of the ordering column instead of a
   window over the whole table.
-* :func:`last_known` and :func:`number_versions` look along the rows of each group; large
-  groups are cut at quantiles of the ordering column and spread over many tasks.
+* :func:`last_known`, :func:`sum_before` and :func:`number_versions` look along the rows of each
+  group; large groups are cut at quantiles of the ordering column and spread over many tasks.
 """
 
 from __future__ import annotations
@@ -177,6 +177,22 @@ def last_known(
     return joined.withColumn(name, F.coalesce("_local", "_carry")).drop("_bucket", "_local", "_carry")
 
 
+def sum_before(df: DataFrame, group: str, order: str, value: str, name: str, buckets: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the group's rows of smaller ``order``, a unique number; 0 for the first.
+
+    Ranges of ``order`` are summed on their own, and one row per group and range carries the sum
+    of the ranges before.
+    """
+    cut = df.withColumn("_bucket", quantile_bucket(df, order, buckets))
+    earlier = Window.partitionBy(group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = cut.groupBy(group, "_bucket").agg(F.sum(value).alias("_size"))
+    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sizes.select(group, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_carry"))
+    local = cut.withColumn("_local", F.coalesce(F.sum(value).over(earlier), F.lit(0)))
+    joined = local.join(carried, [group, "_bucket"])
+    return joined.withColumn(name, F.col("_local") + F.col("_carry")).drop("_bucket", "_local", "_carry")
+
+
 def number_versions(df: DataFrame, group: Sequence[str], bucket: str, order: Sequence[str], start: str) -> DataFrame:
     """Add ``version``, 1, 2, ... along ``order`` in each group, and ``next_start``, the next row's ``start``.
 

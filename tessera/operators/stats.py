@@ -88,6 +88,22 @@ def pearson(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def regression(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per group ``n``, ``slope`` and ``intercept`` of the least-squares line through its pairs.
+
+    Pairs with a null or a number that is not finite are left out. Both numbers are null
+    where no single line fits best: with fewer than two pairs, or where all ``x`` are equal.
+    """
+    both = F.lit(True)
+    for c in (x, y):
+        both = both & F.coalesce(~F.isnan(c) & (F.abs(F.col(c)) < float("inf")), F.lit(False))
+    px, py = F.when(both, F.col(x)), F.when(both, F.col(y))
+    level = F.min(py) == F.max(py)
+    slope = F.when(F.min(px) < F.max(px), F.when(level, 0.0).otherwise(F.try_divide(F.covar_pop(px, py), F.var_pop(px))))
+    sums = df.groupBy(*by).agg(F.count_if(both).alias("n"), slope.alias("slope"), F.avg(px).alias("_x"), F.when(level, F.min(py)).otherwise(F.avg(py)).alias("_y"))
+    return sums.select(*by, "n", "slope", (F.col("_y") - F.col("slope") * F.col("_x")).alias("intercept"))
+
+
 def sampled_count(
     df: DataFrame, keep: Column, exponent: int, by: Sequence[str] = (), name: str = "estimate"
 ) -> DataFrame:

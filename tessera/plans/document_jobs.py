@@ -134,3 +134,34 @@ named AS (
 SELECT name, bool_or(professor) AS professor, CAST(sum(lectures) AS BIGINT) AS lectures, CAST(sum(hours) AS DOUBLE) AS hours
 FROM named WHERE name <> '' GROUP BY name
 """
+
+
+def document_references_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, kind, number, found``: whether the lectures and rooms that professors refer to exist."""
+    return documents.references(_docs(spark, data_dir))
+
+
+def _number_sql(value: str) -> str:
+    """A whole JSON number or a string of digits as BIGINT, else null."""
+    return (
+        f"CASE WHEN json_type({value}) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({value} AS BIGINT) "
+        f"WHEN json_type({value}) = 'DOUBLE' AND CAST({value} AS DOUBLE) = floor(CAST({value} AS DOUBLE)) THEN TRY_CAST(CAST({value} AS DOUBLE) AS BIGINT) "
+        f"WHEN json_type({value}) = 'VARCHAR' AND regexp_full_match({value} ->> '$', '[0-9]+') THEN TRY_CAST({value} ->> '$' AS BIGINT) END"
+    )
+
+
+DOCUMENT_REFERENCES_SQL = f"""
+WITH d AS (
+  SELECT doc_id, coll, CAST(body AS JSON) AS j FROM uni_docs
+  WHERE json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END::JSON) = 'OBJECT'),
+named AS (
+  SELECT DISTINCT doc_id, kind, {_number_sql('v')} AS number FROM (
+    SELECT doc_id, 'lecture' AS kind, unnest(CAST(json_extract(j, '$.courses') AS JSON[])) AS v FROM d
+    WHERE coll = 'professors' AND json_type(j, '$.courses') = 'ARRAY'
+    UNION ALL SELECT doc_id, 'room', json_extract(j, '$.room') FROM d WHERE coll = 'professors')),
+there AS (
+  SELECT CASE coll WHEN 'lectures' THEN 'lecture' ELSE 'room' END AS kind, {_number_sql('v')} AS number
+  FROM (SELECT coll, json_extract(j, CASE coll WHEN 'lectures' THEN '$.lecture_no' ELSE '$.room' END) AS v FROM d WHERE coll IN ('lectures', 'rooms')))
+SELECT doc_id, kind, number, (SELECT count(*) FROM there t WHERE t.kind = n.kind AND t.number = n.number) AS found
+FROM named n WHERE number IS NOT NULL
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import graph
+from tessera.operators import graph, strong_components
 from tessera.session import new_run_dir
 from tessera.sources.tables import read_table
 from tessera.sources.text import parse_tab_pair, read_text_values, write_kv_text
@@ -129,3 +129,19 @@ def link_distances(spark: SparkSession, data_dir: str, start: str = "n1") -> Dat
     links = parse_adjacency(spark, data_dir).filter("src <> ''")
     sources = graph.adjacency_sources(read_table(spark, data_dir, "link_lines", ["line"]))
     return graph.link_distances(links, graph.graph_nodes(links).union(sources), start)
+
+
+def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``node, component, size``: groups of nodes that all reach each other; a component is named after its least node."""
+    links = parse_adjacency(spark, data_dir).filter("src <> ''")
+    sources = graph.adjacency_sources(read_table(spark, data_dir, "link_lines", ["line"]))
+    return strong_components.strong_components(links, graph.graph_nodes(links).union(sources))
+
+
+LINK_COMPONENTS_SQL = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT src, dst FROM ({PARSE_ADJACENCY_SQL}) WHERE src <> ''),
+nodes AS (SELECT src AS node FROM e UNION SELECT dst FROM e UNION SELECT split_part(line, chr(9), 1) FROM link_lines WHERE split_part(line, chr(9), 1) <> ''),
+reach AS (SELECT node AS a, node AS b FROM nodes UNION SELECT reach.a, e.dst FROM reach JOIN e ON reach.b = e.src),
+named AS (SELECT r.a AS node, min(r.b) AS component FROM reach r JOIN reach s ON r.a = s.b AND r.b = s.a GROUP BY r.a)
+SELECT node, component, count(*) OVER (PARTITION BY component) AS size FROM named
+"""

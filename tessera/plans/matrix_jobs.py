@@ -66,3 +66,15 @@ def matvec_job(spark: SparkSession, data_dir: str, output_dir: str | None = None
 MATVEC_SQL = f"""
 SELECT i, CAST(sum(product) AS BIGINT) AS y FROM ({CELL_PRODUCTS_SQL}) GROUP BY i
 """
+
+
+def gram_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``j, k, value``: products of all pairs of matrix columns, as a least-squares fit needs them."""
+    entries = parse_matrix_vector(spark, data_dir)
+    return linalg.gram_matrix(entries.filter("kind = 'M'").select("i", "j", "value"))
+
+
+GRAM_MATRIX_SQL = f"""
+WITH m AS (SELECT i, j, sum(value) AS value FROM ({_ENTRIES_SQL}) WHERE kind = 'M' GROUP BY i, j)
+SELECT a.j, b.j AS k, CAST(sum(a.value * b.value) AS BIGINT) AS value FROM m a JOIN m b USING (i) GROUP BY a.j, b.j
+"""

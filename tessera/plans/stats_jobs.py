@@ -90,6 +90,19 @@ SELECT series, n, {_CLAMP} AS r FROM (
   FROM observations GROUP BY series)
 """
 
+
+def regression_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``series, n, slope, intercept``: the straight line that fits the measurements of every series best."""
+    return stats.regression(_observations(spark, data_dir, "series", "x", "y"), "x", "y", by=("series",))
+
+
+REGRESSION_BY_SERIES_SQL = """
+WITH p AS (SELECT series, CASE WHEN isfinite(x) AND isfinite(y) THEN x END AS x, CASE WHEN isfinite(x) AND isfinite(y) THEN y END AS y FROM observations)
+SELECT series, count(x) AS n,
+       CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS slope, CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS intercept
+FROM p GROUP BY series
+"""
+
 # ---------------------------------------------------------------- sampling estimates
 
 
