@@ -18,34 +18,35 @@ from tessera.session import ensure_checkpoint_dir, new_run_dir
 STEPS_PER_JOB = 3
 
 
-def _spread(both_ways: DataFrame, names: DataFrame) -> DataFrame:
+def _spread(ways: DataFrame, names: DataFrame) -> DataFrame:
     """Pass names over one link: ``least_before`` along it, ``least_after`` against it; ``changed`` tells if a node's names fell."""
-    names = names.select("node", "least_before", "least_after")
-    sent = both_ways.join(names, "node").select(
-        F.col("to").alias("node"), F.when(F.col("along"), F.col("least_before")).alias("least_before"),
-        F.when(~F.col("along"), F.col("least_after")).alias("least_after"), F.lit(False).alias("_own"),
+    sent = ways.join(names.select("node", "least_before", "least_after"), "node")
+    own = F.col("way") == "stay"
+    before = F.when(F.col("way") != "against", F.col("least_before"))
+    after = F.when(F.col("way") != "along", F.col("least_after"))
+    changed = (F.max(F.when(own, before)) > F.min(before)) | (F.max(F.when(own, after)) > F.min(after))
+    return sent.groupBy(F.col("to").alias("node")).agg(
+        F.min(before).alias("least_before"), F.min(after).alias("least_after"), changed.alias("changed")
     )
-    met = sent.unionByName(names.withColumn("_own", F.lit(True))).groupBy("node")
-    before, after = F.col("least_before"), F.col("least_after")
-    changed = (F.max(F.when(F.col("_own"), before)) > F.min(before)) | (F.max(F.when(F.col("_own"), after)) > F.min(after))
-    return met.agg(F.min(before).alias("least_before"), F.min(after).alias("least_after"), changed.alias("changed"))
 
 
 def _least_names(links: DataFrame) -> DataFrame:
     """``node, least_before, least_after`` for every node with a link; takes as many steps as the longest way."""
-    back = links.select(F.col("dst").alias("node"), F.col("src").alias("to"), F.lit(False).alias("along"))
-    both_ways = links.select(F.col("src").alias("node"), F.col("dst").alias("to"), F.lit(True).alias("along")).unionByName(back)
-    both_ways = both_ways.repartition("node").persist(StorageLevel.MEMORY_AND_DISK)
+    along = links.select(F.col("src").alias("node"), F.col("dst").alias("to"), F.lit("along").alias("way"))
+    against = links.select(F.col("dst").alias("node"), F.col("src").alias("to"), F.lit("against").alias("way"))
+    # A way from every node to itself carries its names on, so a step is one join and one aggregation.
     node = F.col("node")
-    names = both_ways.select("node").distinct().select(node, node.alias("least_before"), node.alias("least_after"))
+    stay = along.select("node").union(against.select("node")).distinct().select(node, node.alias("to"), F.lit("stay").alias("way"))
+    ways = along.unionByName(against).unionByName(stay).repartition("node").persist(StorageLevel.MEMORY_AND_DISK)
+    names = ways.filter("way = 'stay'").select(node, node.alias("least_before"), node.alias("least_after"))
     changes = 1
     while changes:
         for _ in range(STEPS_PER_JOB):
-            names = _spread(both_ways, names)
+            names = _spread(ways, names)
         last_step = Observation()
         names = names.observe(last_step, F.count_if("changed").alias("changes")).checkpoint(eager=True)
         changes = last_step.get["changes"]
-    both_ways.unpersist()
+    ways.unpersist()
     return names
 
 
