@@ -69,6 +69,28 @@ def quantile_bucket(df: DataFrame, order: str, buckets: int | None = None) -> Co
     return _bucket_of(F.col(order), bounds)
 
 
+def _range_bounds(df: DataFrame, key: str, ranges: int) -> list[float]:
+    """Up to ``ranges - 1`` numbers that cut ``key`` into ranges, none of them empty.
+
+    The cuts are approximate quantiles of the rows. Where one value holds so many rows that
+    quantiles coincide, quantiles of the distinct values make up for them.
+    """
+    if ranges < 2:
+        return []
+    probabilities = [i / ranges for i in range(ranges)]
+    found = df.stat.approxQuantile(key, probabilities, 0.001)
+    lowest, bounds = min(found, default=None), set(found[1:])
+    bounds.discard(lowest)
+    if found and len(bounds) < ranges - 1:
+        # Several cuts for every one that is missing, as some fall on values cut already.
+        finer = [i / (4 * ranges) for i in range(1, 4 * ranges + 1)]
+        others = set(df.select(key).distinct().stat.approxQuantile(key, finer, 0.0001)) - bounds - {lowest}
+        missing = min(ranges - 1 - len(bounds), len(others))
+        others = sorted(others)
+        bounds |= {others[len(others) * i // missing] for i in range(missing)}
+    return sorted(bounds)
+
+
 def with_global_position(
     df: DataFrame,
     leading_key: Column,
@@ -86,12 +108,12 @@ def with_global_position(
     aggregation (one row per bucket, broadcast as offsets); every bucket becomes one
     partition and numbered by a window inside each bucket, which reuses that
     partitioning and sort. Rows with equal leading keys share a bucket, so the ranges
-    of the leading key never overlap between partitions.
+    of the leading key never overlap between partitions. There are ``partitions`` of them
+    unless the leading key has fewer different values.
     """
     n = partitions or default_partitions(df)
     keyed = df.withColumn("_key", leading_key)
-    probabilities = [i / n for i in range(1, n)]
-    bounds = sorted(set(keyed.stat.approxQuantile("_key", probabilities, 0.001))) if n > 1 else []
+    bounds = _range_bounds(keyed, "_key", n)
     bucketed = keyed.withColumn("_bucket", _bucket_of(F.col("_key"), bounds)).drop("_key")
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # At most ``partitions`` rows: one per bucket.
@@ -115,13 +137,19 @@ def secondary_sort(
     return df.repartition(n, *_cols(group)).sortWithinPartitions(*_cols(group), *_cols(order))
 
 
-def sorted_group_values(df: DataFrame, group: Sequence[str], value: str, sep: str | None = None, name: str = "values") -> DataFrame:
+def sorted_group_values(
+    df: DataFrame, group: Sequence[str], value: str, sep: str | None = None, name: str = "values", many_equal: bool = True
+) -> DataFrame:
     """One row per group with its values in ascending order, duplicates kept.
 
-    With ``sep`` the values are joined into one string, with no trailing separator. Equal
-    values are counted before the shuffle, which so carries distinct values. Nulls are left
-    out, and a group of only nulls gives no row.
+    With ``sep`` the values are joined into one string, with no trailing separator. With
+    ``many_equal`` equal values are counted first, so that large groups shuffle distinct values;
+    small groups are faster without. Nulls are left out, and a group of only nulls gives no row.
     """
+    if not many_equal:
+        values = F.sort_array(F.collect_list(value))
+        joined = values if sep is None else F.array_join(values.cast("array<string>"), sep)
+        return df.filter(F.col(value).isNotNull()).groupBy(*group).agg(joined.alias(name))
     counted = df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).cast("int").alias("_times"))
     pairs = F.sort_array(F.collect_list(F.struct(F.col(value).alias("value"), "_times")))
     values = F.flatten(F.transform(pairs, lambda p: F.array_repeat(p["value"], p["_times"])))

@@ -121,7 +121,7 @@ FROM ({_VALID_SQL})
 def station_month_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and month: ``readings``, the values in ascending order."""
     readings = valid_readings(spark, data_dir)
-    return ordering.sorted_group_values(readings, ["station_id", "year_month"], "value", name="readings")
+    return ordering.sorted_group_values(readings, ["station_id", "year_month"], "value", name="readings", many_equal=False)
 
 
 STATION_MONTH_VALUES_SQL = f"""

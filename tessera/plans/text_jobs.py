@@ -264,11 +264,10 @@ def ranked_word_count_job(
     """Words seen at least ``min_count`` times, ranked by descending count.
 
     The full counts go to a SequenceFile (``<run>/counts``) for other jobs; the frequent
-    ones are range-sorted
-    on the count into ``partitions`` text files of ``count<TAB>word`` whose count
-    ranges do not overlap, ordered by count descending then word within and across
-    files (``<run>/sorted``); the ranked rows also go to Parquet (``<run>/ranked``),
-    which is returned.
+    ones are range-sorted on the count into ``partitions`` text files of ``count<TAB>word``
+    whose count ranges do not overlap, ordered by count descending then word within and
+    across files (``<run>/sorted``). There are fewer files only if the words have fewer
+    different counts. The ranked rows also go to Parquet (``<run>/ranked``), which is returned.
     """
     run = new_run_dir(spark, "ranked_word_count", output_dir)
     # The counts are read several times (SequenceFile, quantiles, bucket sizes, layout);

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import ordering
 from tessera.plans import edit_jobs
+from tessera.streaming.jobs import number_batch
 
 EDITS = "event_id long, ts timestamp, user_name string, page_title string, summary string, byte_diff long"
 
@@ -91,3 +92,27 @@ def test_positions_fill_every_requested_range(spark):
     placed = ordering.with_global_position(df, F.col("count"), ["count"], partitions=4)
     parts = placed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.min("count"), F.max("count")).collect()
     assert len(parts) == 4 and placed.filter("position <> count + 1").count() == 0
+
+
+def test_positions_fill_every_range_where_one_value_prevails(spark):
+    df = spark.range(3000).selectExpr("if(id < 2900, 2, id - 2890) as count", "id")
+    placed = ordering.with_global_position(df, -F.col("count"), [F.desc("count"), "id"], partitions=4)
+    parts = placed.groupBy(F.spark_partition_id().alias("part")).agg(F.min("count").alias("low"), F.max("count").alias("high")).collect()
+    assert len(parts) == 4
+    ranges = sorted((r["low"], r["high"]) for r in parts)
+    assert all(high < low for (_, high), (low, _) in zip(ranges, ranges[1:]))
+
+
+def test_sorted_values_with_and_without_counting(spark):
+    df = spark.createDataFrame([("a", 2), ("a", 1), ("a", 2), ("b", None), ("c", 3)], "g string, v long")
+    for many_equal in (True, False):
+        rows = ordering.sorted_group_values(df, ["g"], "v", many_equal=many_equal).collect()
+        assert {r["g"]: r["values"] for r in rows} == {"a": [1, 2, 2], "c": [3]}
+
+
+def test_running_counts_of_a_busy_user_spread_over_tasks(spark):
+    batch = spark.range(2000).selectExpr("'Bot' as user_name", "id * 10000000000 as event_id")
+    numbered = number_batch(batch, spark.createDataFrame([("Bot", 5)], "user_name string, total long"))
+    assert sorted(r["running_count"] for r in numbered.collect()) == list(range(6, 2006))
+    stretches = batch.select(ordering.quantile_bucket(batch, "event_id").alias("stretch")).groupBy("stretch").count().collect()
+    assert len(stretches) > 8 and max(r["count"] for r in stretches) < 500

@@ -196,3 +196,12 @@ def test_union_word_counts_adds_both_inputs(spark, table_dir):
     )
     got = sorted(map(tuple, text_jobs.union_word_counts(spark, d).collect()))
     assert got == [("a", 3), ("b", 1), ("c", 1)]
+
+
+def test_ranked_counts_fill_four_files_where_most_words_occur_twice(spark, table_dir, tmp_path):
+    lines = [(f"w{i} w{i}",) for i in range(300)] + [(" ".join(["often"] * 9 + ["some"] * 5 + ["few"] * 3),)]
+    folder = table_dir(script_lines=(lines, "line string"))
+    text_jobs.ranked_word_count_job(spark, folder, output_dir=str(tmp_path / "out"))
+    files = [f.read_text().splitlines() for f in sorted((tmp_path / "out").glob("*/sorted/part-*")) if f.stat().st_size]
+    assert [int(line.split("\t")[0]) for f in files for line in f] == [9, 5, 3] + [2] * 300
+    assert [len(f) for f in files] == [1, 1, 1, 300]
