@@ -156,7 +156,7 @@ def mark_benchmark(
     The benchmark is broadcast in blocks of about ``block_bytes``; each block is one more pass
     in the same stage over the documents.
     """
-    kept = [c for c in (docs.columns if keep is None else keep) if c not in ("n_words", "hits", "items")]
+    kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in ("n_words", "hits", "items")]
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.coalesce(item_text_col, F.lit("")).alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // block_bytes + 1

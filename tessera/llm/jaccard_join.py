@@ -82,7 +82,7 @@ def _describe(texts: DataFrame, length: int) -> DataFrame:
                     }
                 )
         for chunk in range(len(total) // CHUNK) if total.any() else ():
-            counts = total[chunk * CHUNK : (chunk + 1) * CHUNK].tobytes()
+            counts = total[chunk * CHUNK : (chunk + 1) * CHUNK].astype(np.int64).tobytes()
             row = {"id": [None], "n": [None], "node": [None], "chunk": [chunk], "counts": [counts]}
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(row.values(), kinds, strict=True)], names=list(row))
@@ -91,15 +91,19 @@ def _describe(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _frequencies(described: DataFrame) -> np.ndarray:
-    """Shingles per cell over all documents; the table has a fixed size."""
+    """Shingles per cell over all documents; the table has a fixed size.
+
+    The tables of all tasks are added up in two rounds, so no call gets more than a small share of them.
+    """
 
     def add(table: pa.Table) -> pa.Table:
-        counts = sum(np.frombuffer(c, np.uint32).astype(np.int64) for c in table.column("counts").to_pylist())
+        counts = sum(np.frombuffer(c, np.int64) for c in table.column("counts").to_pylist())
         return pa.table({"chunk": table.column("chunk")[:1], "counts": pa.array([counts.tobytes()], pa.binary())})
 
-    summed = described.filter("chunk is not null").select("chunk", "counts").groupBy("chunk")
+    tables = described.filter("chunk is not null").select("chunk", "counts", (F.spark_partition_id() % 1000).alias("part"))
+    some = tables.groupBy("chunk", "part").applyInArrow(add, "chunk int, counts binary")
     total = np.zeros(1 << CELL_BITS, np.int64)
-    for chunk, counts in summed.applyInArrow(add, "chunk int, counts binary").collect():
+    for chunk, counts in some.groupBy("chunk").applyInArrow(add, "chunk int, counts binary").collect():
         total[chunk * CHUNK : (chunk + 1) * CHUNK] = np.frombuffer(counts, np.int64)
     return total
 
@@ -243,7 +247,7 @@ def link_similar(
     final = final.select("node", F.coalesce("component", "doc").alias("__component"))
     found = described.filter("chunk is null").join(final, "node", "left").select(F.col("id").alias("__id"), F.col("n").alias("__n"), "__component")
     found = found.dropDuplicates(["__id"])
-    kept = [c for c in docs.columns if c not in ("n_shingles", "component_id")]
+    kept = [c for c in docs.columns if c.lower() not in ("n_shingles", "component_id")]
     joined = docs.select(*kept).join(found, F.col(id_col).cast("long") == F.col("__id"), "left")
     component = F.coalesce("__component", F.col(id_col).cast("long"))
     return joined.select(*kept, F.col("__n").alias("n_shingles"), component.alias("component_id"))

@@ -108,6 +108,28 @@ def find_borders(keys: DataFrame, parts: int, tolerance: float, probes_each: int
     return [settled.get(i, _digits(end)) for i in range(1, parts)]
 
 
+def keep_texts_whole(keys: DataFrame, borders: list[str]) -> list[str]:
+    """Move every border that cuts a group of equal texts to the group's nearer end.
+
+    A group larger than a shard is still cut, since it has to be.
+    """
+    digits = KEY_DIGITS // 2
+    cuts = keys.sparkSession.createDataFrame([(b[:digits], b) for b in set(borders)], "text string, border string")
+    own = keys.withColumn("text", F.substring("key", 1, digits)).join(F.broadcast(cuts), "text")
+    under = F.sum(F.when(F.col("key") < F.col("border"), F.col("size")).otherwise(0))
+    groups = {border: (size, below) for border, size, below in own.groupBy("border").agg(F.sum("size"), under).collect()}
+    most = (keys.agg(F.sum("size")).first()[0] or 0) / (len(borders) + 1)
+
+    def moved(border: str) -> str:
+        size, below = groups.get(border, (0, 0))
+        if not 0 < below < size or size > most:
+            return border
+        first = int(border[:digits], 16) << (4 * digits)
+        return _digits(first if below <= size / 2 else min(first + (1 << (4 * digits)), 16**KEY_DIGITS - 1))
+
+    return sorted(map(moved, borders))
+
+
 def shard_by_size(
     docs: DataFrame,
     shards: int = 24,
@@ -118,17 +140,18 @@ def shard_by_size(
     """Deal documents into ``shards`` of nearly equal bytes, in a random but fixed order.
 
     Adds ``size`` (UTF-8 bytes of the text plus 8 for the id; a null text has none), ``shard``
-    from 0 and ``slot``, the gapless place in the shard from 0. Equal texts are neighbours and
-    share a shard unless a border has to cut their group. Rows that repeat both id and text
+    from 0 and ``slot``, the gapless place in the shard from 0. Equal texts share a shard unless they
+    take more bytes than one; a null text equals an empty one. Rows that repeat both id and text
     keep together. An empty table gives an empty result; columns named like a new one are
     replaced. Slots are dealt cell by cell, from the number of rows in earlier cells, so a shard
     spreads over as many tasks as the session's shuffles have.
     """
     text, row_id = docs[text_col], docs[id_col]
     size = (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long")
-    key = _order_key(text, row_id)
+    key = _order_key(F.coalesce(text, F.lit("")), row_id)
     keys = stored(docs.select(key.alias("key"), size.alias("size")), "shard-keys")
     borders = find_borders(keys, shards, tolerance / 2)
+    borders = keep_texts_whole(keys, borders) if borders else borders
 
     def cell(of: Column) -> dict[str, Column]:
         shard = F.size(F.filter(F.lit(borders), lambda border: border <= of)) if borders else F.lit(0)

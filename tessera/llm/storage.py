@@ -19,6 +19,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(table: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
-    """Mark a stored, narrow table for broadcast if it has few rows; else leave the join to Spark."""
-    return F.broadcast(table) if table.count() <= most_rows else table
+def broadcast_if_small(table: DataFrame, most_bytes: int = 32 << 20) -> DataFrame:
+    """Mark a stored table for broadcast if it takes few bytes on disk; else leave the join to Spark."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(table) if int(str(size)) <= most_bytes else table

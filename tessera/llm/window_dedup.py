@@ -155,7 +155,7 @@ def drop_repeated_passages(
     Windows are compared by 64-bit hashes (60 to 63 bits in corpora below 4 GB).
     """
     added = StructType.fromDDL("n_words long, n_removed long, kept_text string")
-    kept = [c for c in (docs.columns if keep is None else keep) if c not in added.names]
+    kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in added.names]
     row_id = docs[id_col].cast("long").alias("id")
     texts = docs.filter(docs[id_col].isNotNull()).select(row_id, docs[text_col].alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -183,7 +183,7 @@ def drop_repeated_passages(
         new = [pa.chunked_array(parts) for parts in zip(*made, strict=True)]
         return pa.table([*[left.column(c) for c in kept], *new], names=[*kept, *added.names])
 
-    share = F.pmod(F.pmod(F.coalesce(row_id, F.lit(0)), F.lit(SHARE_PRIME)), F.lit(shares)).cast("int")
+    share = F.pmod(F.pmod(F.coalesce(row_id, F.xxhash64(docs[text_col])), F.lit(SHARE_PRIME)), F.lit(shares)).cast("int")
     left = docs.select(*kept, docs[text_col].alias("__text"), F.coalesce(row_id, F.lit(NO_ID)).alias("__id"), share.alias("__part"))
     schema = StructType([docs.schema[c] for c in kept] + added.fields)
     return left.groupBy("__part").cogroup(places.groupBy("part")).applyInArrow(drop, schema)
