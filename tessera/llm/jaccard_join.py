@@ -9,12 +9,16 @@ frequent, a longer prefix and more matches spare more comparisons than they cost
 Documents with equal sets are one node. Groups of near copies never yield all their pairs:
 first every node is compared only with the most typical node of each prefix shingle, the one
 whose own prefix is the least rare and so the likely origin of the copies. That joins most
-groups, and then only pairs of nodes are formed that are still unconnected. No pair is left
-out for any other reason than that it cannot be similar or is connected already.
+groups, and then only pairs of nodes are formed that are still unconnected. Texts put together
+from common paragraphs still meet in many prefix shingles, so the join also compares a sketch of
+each whole set: one bit per class of shingles, telling whether their number is odd. Two sets
+differ in at least as many shingles as their sketches differ in bits. No pair is left out for
+any other reason than that it cannot be similar or is connected already.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +36,8 @@ CHUNK = 1 << 14
 #: Cost of comparing one shingle of a candidate, relative to reading one prefix match.
 COMPARE_COST = 1 / 32
 MOST_MATCHES = 4
+#: Words of 64 bits in the sketch of a set. It tells sets of up to about 1,500 shingles apart.
+SKETCH_WORDS = 16
 
 
 def shingle_sets(part: Texts, length: int) -> list[np.ndarray]:
@@ -63,6 +69,13 @@ def _least_overlap(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-percent * n // 100)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit per class of shingles: whether the set holds an odd number of them."""
+    bits = 64 * SKETCH_WORDS
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _describe(texts: DataFrame, length: int) -> DataFrame:
     """(id, n, node) per document, and rows with a chunk that hold counts of shingles per cell."""
 
@@ -123,7 +136,7 @@ def choose_prefix(shingles: np.ndarray, often: np.ndarray, usual: float, percent
 
 
 def _prefixes(texts: DataFrame, length: int, percent: int, often: np.ndarray) -> DataFrame:
-    """(node, n, base, matches, typical, prefix); copies within one slice of documents give one row."""
+    """(node, n, base, matches, typical, prefix, sketch); copies within one slice of documents give one row."""
     shared, usual = texts.sparkSession.sparkContext.broadcast(often), float(often.mean())
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,6 +147,8 @@ def _prefixes(texts: DataFrame, length: int, percent: int, often: np.ndarray) ->
                 chosen = [choose_prefix(s, cells[_cells(s)], usual, percent) for s in sets.values()]
                 offsets = np.concatenate([[0], np.cumsum([len(c[0]) for c in chosen])])
                 tokens = np.concatenate([c[0] for c in chosen] or [np.zeros(0, np.uint64)]).view(np.int64)
+                sketches = np.concatenate([sketch(s) for s in sets.values()] or [np.zeros(0, np.int64)])
+                bounds = pa.array(np.arange(len(sets) + 1) * SKETCH_WORDS, pa.int32())
                 yield pa.RecordBatch.from_pydict(
                     {
                         "node": pa.array(list(sets), pa.int64()),
@@ -142,10 +157,11 @@ def _prefixes(texts: DataFrame, length: int, percent: int, often: np.ndarray) ->
                         "matches": pa.array([c[2] for c in chosen], pa.int32()),
                         "typical": pa.array([c[3] for c in chosen], pa.float64()),
                         "prefix": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens)),
+                        "sketch": pa.ListArray.from_arrays(bounds, pa.array(sketches)),
                     }
                 )
 
-    columns = "node long, n long, base int, matches int, typical double, prefix array<long>"
+    columns = "node long, n long, base int, matches int, typical double, prefix array<long>, sketch array<long>"
     return texts.select("text").mapInArrow(choose, columns)
 
 
@@ -156,6 +172,23 @@ def _can_match(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(na, nb) >= percent * F.greatest(na, nb)) & ((100 + percent) * left >= percent * (na + nb))
 
 
+def _alike(a: str, b: str, percent: int) -> Column:
+    """The sketches differ in few enough bits for similar sets."""
+    differing = [F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)]
+    return (100 + percent) * functools.reduce(Column.__add__, differing) <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
+def _unconnected_pairs(placed: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes of different groups that share a prefix shingle and can be similar."""
+    mixed = placed.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    open_ = placed.join(mixed.select("token"), "token", "left_semi")
+    open_ = open_.join(prefixes.select("node", "sketch").dropDuplicates(["node"]), "node")
+    a, b = open_.alias("a"), open_.alias("b")
+    apart = (F.col("a.token") == F.col("b.token")) & (F.col("a.group") < F.col("b.group"))
+    pairs = a.join(b, apart & _can_match("a", "b", percent) & _alike("a", "b", percent))
+    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+
+
 def _verified(pairs: DataFrame, prefixes: DataFrame, nodes: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of nodes that are similar, as links between their least documents."""
     pairs = stored(pairs.filter("a <> b").distinct(), "similar-candidates")
@@ -236,11 +269,7 @@ def link_similar(
     grouped = nodes.join(known, "doc", "left").select("node", F.coalesce("group", "doc").alias("group"))
     placed = shared.drop("typical").join(grouped, "node")
     placed = stored(placed.distinct(), "similar-placed")
-    mixed = placed.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    open_ = placed.join(mixed.select("token"), "token", "left_semi")
-    a, b = open_.alias("a"), open_.alias("b")
-    apart = (F.col("a.token") == F.col("b.token")) & (F.col("a.group") < F.col("b.group"))
-    pairs = a.join(b, apart & _can_match("a", "b", percent)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    pairs = _unconnected_pairs(placed, prefixes, percent)
     links = links.union(_verified(pairs, prefixes, nodes, texts, shingle, percent))
 
     final = nodes.join(connected_components(links).withColumnRenamed("node", "doc"), "doc", "left")
