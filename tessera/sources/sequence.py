@@ -1,22 +1,21 @@
 """Hadoop SequenceFiles of ``Text`` keys and ``LongWritable`` values.
 
-PySpark's own ``saveAsSequenceFile`` pickles every pair through Python and types
-each value by its size, giving ``IntWritable`` for small numbers and
-``LongWritable`` for large ones, which cannot share one file. The writer therefore
-keeps the rows in the JVM: the frame becomes a typed ``(String, Long)`` dataset and
-Spark's standard Java-to-Writable converter turns each pair into ``Text`` and
-``LongWritable`` before Hadoop's SequenceFile output format writes it. This needs a
-classic (non-Connect) session.
+PySpark's own ``saveAsSequenceFile`` and ``sequenceFile`` pickle every pair through Python,
+and the first types each value by its size, giving ``IntWritable`` for small numbers and
+``LongWritable`` for large ones, which cannot share one file. Here the rows stay in the JVM:
+Hadoop's input and output formats read and write the files, and Spark's standard converters
+turn the pairs of a typed ``(String, Long)`` dataset into ``Text`` and ``LongWritable`` and
+back. This needs a classic (non-Connect) session.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 TEXT_CLASS = "org.apache.hadoop.io.Text"
 LONG_CLASS = "org.apache.hadoop.io.LongWritable"
+INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
 OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 
 
@@ -37,6 +36,13 @@ def write_sequence_file(df: DataFrame, path: str, key: str, value: str) -> None:
 
 def read_sequence_file(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
     """Read a ``Text``/``LongWritable`` SequenceFile back as ``key string, value bigint``."""
-    schema = T.StructType([T.StructField(key, T.StringType(), True), T.StructField(value, T.LongType(), True)])
-    pairs = spark.sparkContext.sequenceFile(path, TEXT_CLASS, LONG_CLASS)
-    return spark.createDataFrame(pairs, schema)
+    jvm, context = spark._jvm, spark.sparkContext._jsc
+    java_class = jvm.java.lang.Class.forName
+    conf = context.hadoopConfiguration()
+    files = context.newAPIHadoopFile(path, java_class(INPUT_FORMAT), java_class(TEXT_CLASS), java_class(LONG_CLASS), conf)
+    shared = context.broadcast(jvm.org.apache.spark.util.SerializableConfiguration(conf))
+    to_java = jvm.org.apache.spark.api.python.WritableToJavaConverter(shared)
+    pairs = jvm.org.apache.spark.api.python.PythonHadoopUtil.convertRDD(files.rdd(), to_java, to_java)
+    encoders = jvm.org.apache.spark.sql.Encoders
+    typed = spark._jsparkSession.createDataset(pairs, encoders.tuple(encoders.STRING(), encoders.LONG()))
+    return DataFrame(typed.toDF(), spark).toDF(key, value)
