@@ -59,12 +59,21 @@ def one_step_rank(edges: DataFrame, nodes: DataFrame, node_count: int) -> DataFr
     return nodes.join(incoming, "node", "left").select("node", F.coalesce(F.col("_in"), F.lit(0.0)).alias("rank"))
 
 
-def _step(links: DataFrame, ranks: DataFrame, base: float, damping: float) -> DataFrame:
+def split_hubs(edges: DataFrame, hubs: DataFrame, partitions: int) -> tuple[DataFrame, DataFrame]:
+    """The links of all other sources, and those of ``hubs`` (``src``) spread by their targets."""
+    few = F.broadcast(hubs)
+    return edges.join(few, "src", "left_anti"), edges.join(few, "src", "left_semi").repartition(partitions, "dst")
+
+
+def _step(links: DataFrame, ranks: DataFrame, base: float, damping: float, hubs: DataFrame | None, hub_links: DataFrame | None) -> DataFrame:
     """One PageRank step: every node's new rank, with its previous rank and static columns."""
     # The cached links are partitioned and sorted by source once, so each step sorts only
     # the ranks, and neither side has to fit in memory.
     current = ranks.select(F.col("node").alias("src"), "rank", "dangling", "to_dangling").hint("merge")
     joined = links.join(current, "src")
+    if hub_links is not None:
+        copied = current.join(F.broadcast(hubs), "src", "left_semi")
+        joined = joined.unionByName(hub_links.join(F.broadcast(copied), "src"))
     return joined.groupBy(F.col("dst").alias("node")).agg(
         (F.lit(base) + F.lit(damping) * F.sum(F.col("weight") * F.col("rank"))).alias("rank"),
         F.max(F.when(F.col("_self"), F.col("rank"))).alias("_prev"),
@@ -98,12 +107,16 @@ def pagerank(
     sends to dangling nodes, and that sum is observed with the ranks before the
     job. The ranks are checkpointed after every job, which keeps the lineage two
     steps long; the totals the next job needs are observed while checkpointing.
+
+    Links lie with their source. A source with more than ``links_per_partition`` links is a
+    hub: its links are spread over all tasks, and each gets a copy of its rank. There are
+    fewer hubs than partitions, so these copies are small.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    sources = edges.select(F.col("src").alias("node")).distinct().withColumn("_has_out", F.lit(True))
+    sources = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("_out"))
     flagged = nodes.select("node").join(sources, "node", "left").select(
-        "node", F.col("_has_out").isNull().alias("dangling")
+        "node", F.col("_out").isNull().alias("dangling"), F.coalesce(F.col("_out") > links_per_partition, F.lit(False)).alias("hub")
     )
     flagged = flagged.checkpoint(eager=True)
     dangling_nodes = flagged.filter("dangling").select(F.col("node").alias("dst"))
@@ -112,18 +125,24 @@ def pagerank(
         "node", "dangling", F.coalesce(F.col("to_dangling"), F.lit(0.0)).alias("to_dangling")
     )
     state = state.checkpoint(eager=True)
-    counts = state.agg(F.count(F.lit(1)).alias("n"), F.count_if("dangling").alias("dangling")).first()
+    counts = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if("dangling").alias("dangling"), F.count_if("hub").alias("hubs")).first()
     n, dangling_count = int(counts["n"]), int(counts["dangling"])
     if n == 0:
         return state.select("node", F.lit(None).cast("double").alias("rank"))
     self_links = state.select(
         F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("weight"), F.lit(True).alias("_self")
     )
-    links = edges.select("src", "dst", "weight", F.lit(False).alias("_self")).unionByName(self_links)
+    edges = edges.select("src", "dst", "weight", F.lit(False).alias("_self"))
+    cores = spark.sparkContext.defaultParallelism
+    hubs = hub_links = None
+    if counts["hubs"]:
+        hubs = flagged.filter("hub").select(F.col("node").alias("src"))
+        edges, hub_links = split_hubs(edges, hubs, max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        hub_links = hub_links.persist(StorageLevel.MEMORY_AND_DISK)
+    links = edges.unionByName(self_links)
     links = links.persist(StorageLevel.MEMORY_AND_DISK)
     # Every step joins against this layout, so it is sized to the data: partitions of
     # about ``links_per_partition`` links, at least one per executor core.
-    cores = spark.sparkContext.defaultParallelism
     parts = max(cores, math.ceil(links.count() / links_per_partition))
     cached = links
     links = links.repartition(parts, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
@@ -143,11 +162,11 @@ def pagerank(
         if step >= max_iterations:
             raise RuntimeError(f"PageRank did not converge within {max_iterations} iterations")
         base = (1.0 - d) / n + d * dangling_mass / n
-        nxt = _step(links, ranks, base, d)
+        nxt = _step(links, ranks, base, d, hubs, hub_links)
         step += 1
         if remaining is None or remaining >= 2:
             next_mass = dangling_count * base + d * sent_to_dangling
-            nxt = _step(links, nxt.drop("_prev"), (1.0 - d) / n + d * next_mass / n, d)
+            nxt = _step(links, nxt.drop("_prev"), (1.0 - d) / n + d * next_mass / n, d, hubs, hub_links)
             step += 1
         observed = Observation(f"pagerank_step_{step}")
         nxt = nxt.observe(
@@ -165,6 +184,8 @@ def pagerank(
         if tolerance is not None and change < tolerance:
             break
     links.unpersist()
+    if hub_links is not None:
+        hub_links.unpersist()
     return ranks.select("node", "rank")
 
 

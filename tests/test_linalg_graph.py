@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import graph, linalg
 from tessera.plans import graph_jobs, matrix_jobs
@@ -157,3 +158,15 @@ def test_source_without_targets_is_a_node(spark, table_dir):
     folder = table_dir(link_lines=([(1, "a\tb"), (2, "lonely"), (3, "b\t")], "line_id long, line string"))
     ranks = dict(map(tuple, graph_jobs.pagerank_damped(spark, folder).collect()))
     assert set(ranks) == {"a", "b", "lonely"} and sum(ranks.values()) == pytest.approx(1.0)
+
+
+def test_links_of_a_hub_spread_over_tasks(spark):
+    lines = ["hub\t" + "\t".join(f"n{i}" for i in range(60)), *(f"n{i}\thub\tn{i + 1}" for i in range(0, 60, 2)), "n1\tn2"]
+    frame = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    links = graph.adjacency_links(frame)
+    edges = graph.transition_matrix(links)
+    others, spread = graph.split_hubs(edges, spark.createDataFrame([("hub",)], "src string"), 8)
+    assert others.filter("src = 'hub'").isEmpty() and spread.count() == 60
+    assert spread.groupBy(F.spark_partition_id()).count().count() > 4
+    got = dict(map(tuple, graph.pagerank(edges, graph.graph_nodes(links), iterations=5, links_per_partition=20).collect()))
+    assert got == pytest.approx(_brute_force(lines, 0.85, iterations=5), rel=1e-12)
