@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import json
 import json.scanner
+import math
 import re
 import sys
 
@@ -154,13 +155,55 @@ def object_fields(text: str | Column) -> Column:
     return _fields_udf()(F.col(text) if isinstance(text, str) else text)
 
 
+#: Levels of a document that can be read if it is nested deeper than Spark's parser allows.
+READABLE_LEVELS = 500
+TOKEN = re.compile(STRING.pattern + r'|[\[\]{}]|[^"\[\]{}]+')
+LONG_NUMBER = re.compile(r"-?[0-9][0-9.eE+-]{999,}")
+
+
+def _short_number(match: re.Match) -> str:
+    number = float(match[0])
+    return repr(number) if math.isfinite(number) else "null"
+
+
+def _readable(text: str | None) -> str | None:
+    """An object that Spark's parser refuses, with null for all that lies too deep; null for anything else.
+
+    Numbers of 1,000 digits and more are rounded, and null where no double holds them.
+    """
+    if not _is_object(text):
+        return None
+    level, kept = 0, []
+    for token in TOKEN.findall(text):
+        if token in ("[", "{"):
+            level += 1
+            if level == READABLE_LEVELS + 1:
+                kept.append("null")
+        if level <= READABLE_LEVELS:
+            kept.append(token if token.startswith('"') else LONG_NUMBER.sub(_short_number, token))
+        if token in ("]", "}"):
+            level -= 1
+    return "".join(kept)
+
+
+def _readable_batch(bodies: pd.Series) -> pd.Series:
+    return bodies.map(_readable)
+
+
+@functools.cache
+def _readable_udf():
+    return F.pandas_udf(_readable_batch, "string")
+
+
 def parse_document(text: str | Column) -> Column:
-    """The body as a variant, or null when Spark cannot parse it.
+    """The body as a variant, or null if it is not JSON.
 
     With ``spark.sql.variant.allowDuplicateKeys`` the last value of a repeated key counts.
+    Of an object that is too deep for Spark's parser, the upper ``READABLE_LEVELS`` are read.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(text)
+    parsed = F.try_parse_json(text)
+    return F.coalesce(parsed, F.try_parse_json(_readable_udf()(F.when(parsed.isNull(), text))))
 
 
 def variant_type(value: Column) -> Column:

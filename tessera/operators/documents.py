@@ -10,7 +10,7 @@ from __future__ import annotations
 from decimal import Decimal
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.json import is_json_object, json_path, object_fields, parse_document, variant_type
@@ -92,10 +92,9 @@ def field_profile(docs: DataFrame, collection: str = "coll", body: str = "body")
 
     ``documents`` have a value of that type at that dotted path, of ``total`` in the collection.
     """
-    found = docs.select(collection, F.explode(object_fields(body)).alias("_field")).groupBy(collection, "_field").count()
-    # The empty entry stands for the document itself.
-    whole = F.max(F.when(F.col("_field") == "", F.col("count"))).over(Window.partitionBy(collection))
-    return found.withColumn("total", whole).filter("_field <> ''").select(
+    found = docs.select(collection, F.explode(object_fields(body)).alias("_field")).filter("_field <> ''")
+    totals = with_validity(docs, body).filter("valid").groupBy(collection).agg(F.count(F.lit(1)).alias("total"))
+    return found.groupBy(collection, "_field").count().join(totals, collection).select(
         collection,
         F.expr("substr(_field, instr(_field, ':') + 1)").alias("path"),
         F.substring_index("_field", ":", 1).alias("type"),

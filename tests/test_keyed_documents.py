@@ -137,3 +137,22 @@ def test_unusual_but_well_formed_bodies_are_valid(spark, table_dir):
     assert valid == {i: i < len(good) for i in range(len(rows))}
     found = document_jobs.find_documents(spark, folder, "rooms", {"a": 2}).collect()
     assert [r["doc_id"] for r in found] == [0]
+
+
+def test_fields_of_very_deep_documents_are_found(spark, table_dir):
+    # Made-up bodies, deeper and with longer numbers than Spark's parser takes.
+    deep = '{"a": "]{", "rest": ' + '{"n": [' * 900 + "7" + "]}" * 900 + ', "room": 226, "Name": "D\\u00e9p"}'
+    long_ = '{"Name": "L", "room": 2.' + "0" * 1500 + ', "courses": [1, ' + "9" * 1500 + "]}"
+    broken = deep[:-1]
+    bodies = [deep, long_, broken, '{"room": 226, "Name": "flat"}']
+    d = table_dir(uni_docs=([(i + 1, "professors", b) for i, b in enumerate(bodies)], DOCS))
+
+    def found(where):
+        return sorted(r["doc_id"] for r in document_jobs.find_documents(spark, d, where=where).collect())
+
+    assert found({"room": 226}) == [1, 4]
+    assert found({"a": "]{", "Name": "Dép"}) == [1]
+    assert found({"room": 2}) == [2]
+    assert found({}) == [1, 2, 4]
+    rows = {r["doc_id"]: (r["name"], r["room"]) for r in document_jobs.professors_from_documents(spark, d).collect()}
+    assert rows == {1: ("Dép", 226), 2: ("L", 2), 4: ("flat", 226)}
