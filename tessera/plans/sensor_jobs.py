@@ -14,7 +14,7 @@ from tessera.sources.text import parse_tab_pair, read_text_values, write_kv_text
 READING_COLUMNS = ["line_id", "station_id", "year", "month", "day", "value"]
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _parsed(spark: SparkSession, data_dir: str | None) -> DataFrame:
     return records.sensor_readings(read_table(spark, data_dir, "sensor_lines", ["line_id", "station_id", "line"]))
 
 
@@ -62,14 +62,15 @@ PARSE_SENSOR_RECORDS_SQL = f"SELECT * FROM ({_VALID_SQL})"
 
 
 def secondary_sort_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int = 2
+    spark: SparkSession, data_dir: str | None = None, output_dir: str | None = None, partitions: int = 2
 ) -> DataFrame:
     """Per calendar month, the readings in ascending order as one space-joined string.
 
     Malformed lines are written to ``<run>/quarantine``; the months go to
     ``<run>/sorted`` as ``year_month<TAB>readings`` in ``partitions`` files, each month
     wholly in one file. Every run writes a new ``<run>`` folder below ``output_dir``
-    (default ``<output root>/secondary_sort``), so earlier results are never removed.
+    (default ``<output root>/secondary_sort``), so earlier results are never removed. The
+    lines come from ``data_dir`` (default: the setting ``spark.tessera.inputRoot``).
     Returns the rows read back from ``<run>/sorted``.
     """
     out = new_run_dir(spark, "secosort", output_dir or f"{output_root(spark)}/secondary_sort")

@@ -13,6 +13,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+INPUT_ROOT_CONF = "spark.tessera.inputRoot"
 OUTPUT_ROOT_CONF = "spark.tessera.outputRoot"
 
 # Settings every tessera job expects; sizes stay under the control of the caller.
@@ -88,6 +89,14 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_base(spark) + "/outputs"
 
 
+def input_root(spark: SparkSession) -> str:
+    """Folder of the input tables for jobs that are given none."""
+    root = spark.conf.get(INPUT_ROOT_CONF, None)
+    if not root:
+        raise ValueError(f"name a data folder, or set {INPUT_ROOT_CONF}")
+    return root
+
+
 def run_stamp(now: _dt.datetime | None = None) -> str:
     """A run id made of the UTC start time, to the microsecond."""
     now = now or _dt.datetime.now(_dt.timezone.utc)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.session import table_path
+from tessera.session import input_root, table_path
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; selecting columns lets the scan prune the rest."""
-    df = spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str | None, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``; selecting columns lets the scan prune the rest.
+
+    Without ``data_dir`` the folder is the setting ``spark.tessera.inputRoot``.
+    """
+    df = spark.read.parquet(table_path(data_dir or input_root(spark), name))
     return df.select(*columns) if columns else df

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tessera.plans import sensor_jobs
 
 GOLDEN = [
@@ -85,3 +87,14 @@ def test_parse_records_without_invalid_or_valid_lines(spark, table_dir, tmp_path
     assert sensor_jobs.parse_sensor_records(spark, only_valid, output_dir=str(tmp_path / "a")).count() == len(GOLDEN)
     only_invalid = _dir(table_dir, ["n/a", ""])
     assert sensor_jobs.parse_sensor_records(spark, only_invalid, output_dir=str(tmp_path / "b")).count() == 0
+
+
+def test_secondary_sort_reads_the_input_folder_of_the_session(spark, sf_small, tmp_path):
+    with pytest.raises(ValueError):
+        sensor_jobs.secondary_sort_job(spark)
+    spark.conf.set("spark.tessera.inputRoot", sf_small)
+    try:
+        default = sensor_jobs.secondary_sort_job(spark).collect()
+    finally:
+        spark.conf.unset("spark.tessera.inputRoot")
+    assert sorted(default) == sorted(sensor_jobs.secondary_sort_job(spark, sf_small, str(tmp_path / "out")).collect())
