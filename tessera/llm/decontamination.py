@@ -160,7 +160,8 @@ def mark_benchmark(
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.coalesce(item_text_col, F.lit("")).alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // block_bytes + 1
-    marked = docs.select(*kept, docs[text_col].alias("__whole"))
+    whole = text_col if text_col in kept else "__whole"
+    marked = docs.select(*kept) if whole in kept else docs.select(*kept, docs[text_col].alias(whole))
     for b in range(blocks):
         block = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == b).toArrow()
         windows = ItemWindows.of(block, window)
@@ -168,7 +169,7 @@ def mark_benchmark(
         prefix = windows.prefixes(_shingle_counts(docs, text_col, wanted))
         new = f"n_words long, __hits{b} array<int>, __items{b} array<string>"
         marked = add_text_columns(
-            marked, lambda w=windows, p=prefix: _matcher(w, p), new, "__whole", keep=None if b + 1 < blocks else [c for c in marked.columns if c != "__whole"]
+            marked, lambda w=windows, p=prefix: _matcher(w, p), new, whole, keep=None if b + 1 < blocks else [c for c in marked.columns if c != "__whole"]
         )
 
     def union(name: str):

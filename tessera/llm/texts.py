@@ -208,7 +208,11 @@ def add_text_columns(
     kept = [name for name in (docs.columns if keep is None else keep) if name.lower() not in clash]
     schema = StructType([docs.schema[name] for name in kept] + added.fields)
     passed = [docs[name].alias(f"__also{i}") for i, name in enumerate(also)]
-    read = docs.select(*[docs[name] for name in kept], docs[text_col].alias("__text"), *passed)
+    # A text that stays is handed over once: a second copy would double the memory of every batch.
+    text_at = kept.index(text_col) if text_col in kept else len(kept)
+    texts = [] if text_col in kept else [docs[text_col].alias("__text")]
+    read = docs.select(*[docs[name] for name in kept], *texts, *passed)
+    others = len(kept) + len(texts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
@@ -216,9 +220,9 @@ def add_text_columns(
         types = [field.type for field in to_arrow_schema(added)]
         work = make()
         for batch in batches:
-            for low, high, part in slices(texts_of(batch.column(len(kept)))):
+            for low, high, part in slices(texts_of(batch.column(text_at))):
                 old = [column.slice(low, high - low) for column in batch.columns]
-                new = zip(work(part, *old[len(kept) + 1 :]), types, strict=True)
+                new = zip(work(part, *old[others:]), types, strict=True)
                 made = [x if isinstance(x, pa.Array) else pa.array(x, type=t) for x, t in new]
                 old = old[: len(kept)]
                 yield pa.RecordBatch.from_arrays(old + made, names=schema.names)
