@@ -21,6 +21,9 @@ from tessera.session import ensure_checkpoint_dir, new_run_dir
 
 log = logging.getLogger(__name__)
 
+#: Steps between the two rank vectors that an extrapolation combines; even, and a multiple of short circles' lengths.
+EXTRAPOLATION_SPAN = 6
+
 
 def adjacency_links(lines: DataFrame, text: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """One row per non-empty target of a tab-separated ``src dst1 dst2 ...`` line.
@@ -82,6 +85,26 @@ def _step(links: DataFrame, ranks: DataFrame, base: float, damping: float, hubs:
     )
 
 
+def extrapolation_period(damping: float, shortest: int = 16) -> int | None:
+    """Steps from one extrapolation to the next, an even number; None if ``damping`` allows none.
+
+    An extrapolation can enlarge an error up to ``2 c / (1 - c)`` times over its span, ``c`` being
+    ``damping ** EXTRAPOLATION_SPAN``. The period is long enough for the plain steps to at least
+    halve the error all the same, whatever the graph.
+    """
+    if not 0 < damping < 1:
+        return None
+    steps = math.log((1 - damping**EXTRAPOLATION_SPAN) / 4) / math.log(damping)
+    return max(shortest, 2 * math.ceil(steps / 2))
+
+
+def _extrapolate(ranks: DataFrame, earlier: DataFrame, share: float) -> DataFrame:
+    """``(rank - share * earlier rank) / (1 - share)`` for every node."""
+    past = earlier.select("node", F.col("rank").alias("_earlier"))
+    ahead = (F.col("rank") - F.lit(share) * F.col("_earlier")) / F.lit(1.0 - share)
+    return ranks.join(past, "node").select("node", ahead.alias("rank"), "dangling", "to_dangling")
+
+
 def pagerank(
     edges: DataFrame,
     nodes: DataFrame,
@@ -108,6 +131,12 @@ def pagerank(
     job. The ranks are checkpointed after every job, which keeps the lineage two
     steps long; the totals the next job needs are observed while checkpointing.
 
+    Groups of nodes that rank flows into but never leaves, such as two pages that link only to
+    each other, hold errors that shrink by no more than ``damping`` a step. With a ``tolerance``, the
+    ranks are therefore extrapolated now and then (power extrapolation): the part of the error
+    that shrank by ``damping ** 6`` in six steps is taken out at once, which saves more than half
+    of the steps. The change that ends the run is always that of a plain step.
+
     Links lie with their source. A source with more than ``links_per_partition`` links is a
     hub: its links are spread over all tasks, and each gets a copy of its rank. There are
     fewer hubs than partitions, so these copies are small.
@@ -155,6 +184,8 @@ def pagerank(
     sent_to_dangling = float(totals["sent"] or 0.0)
     d = float(damping)
     step = 0
+    period = extrapolation_period(d) if tolerance is not None else None
+    share = d**EXTRAPOLATION_SPAN
     while True:
         remaining = None if iterations is None or tolerance is not None else iterations - step
         if remaining is not None and remaining <= 0:
@@ -183,6 +214,14 @@ def pagerank(
         log.info("pagerank step %d: L1 change %.3e", step, change)
         if tolerance is not None and change < tolerance:
             break
+        if period and step % period == period - EXTRAPOLATION_SPAN:
+            earlier = ranks, dangling_mass, sent_to_dangling
+        elif period and step % period == 0:
+            ranks = _extrapolate(ranks, earlier[0], share)
+            # Both totals are linear in the ranks, so they follow without another pass.
+            dangling_mass, sent_to_dangling = (
+                (now - share * then) / (1.0 - share) for now, then in zip((dangling_mass, sent_to_dangling), earlier[1:], strict=True)
+            )
     links.unpersist()
     if hub_links is not None:
         hub_links.unpersist()

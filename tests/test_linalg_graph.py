@@ -170,3 +170,21 @@ def test_links_of_a_hub_spread_over_tasks(spark):
     assert spread.groupBy(F.spark_partition_id()).count().count() > 4
     got = dict(map(tuple, graph.pagerank(edges, graph.graph_nodes(links), iterations=5, links_per_partition=20).collect()))
     assert got == pytest.approx(_brute_force(lines, 0.85, iterations=5), rel=1e-12)
+
+
+def test_separate_circles_converge_in_few_steps(spark):
+    links = [("a", "b"), ("b", "a"), ("x", "a"), ("y", "a"), ("z", "c"), ("c", "d"), ("d", "c")]
+    edges = graph.transition_matrix(spark.createDataFrame(links, "src string, dst string"))
+    # Plain steps take more than 100, as the share of each circle settles by a factor of 0.85 a step.
+    found = graph.pagerank(edges, graph.graph_nodes(edges), iterations=None, tolerance=1e-10, max_iterations=40)
+    ranks = dict(map(tuple, found.collect()))
+    base = 0.15 / 7
+    for node, rank in ranks.items():
+        assert rank == pytest.approx(base + 0.85 * sum(ranks[src] for src, dst in links if dst == node), rel=1e-7)
+
+
+def test_extrapolations_are_rarer_for_weaker_damping():
+    assert [graph.extrapolation_period(d) for d in (0.5, 0.85, 1.0)] == [16, 16, None]
+    for damping in (0.9, 0.95, 0.99):
+        period, share = graph.extrapolation_period(damping), damping**graph.EXTRAPOLATION_SPAN
+        assert period % 2 == 0 and 2 * damping**period / (1 - share) <= 0.5
