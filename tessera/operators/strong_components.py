@@ -4,6 +4,9 @@ Every node learns the least node that reaches it and the least node that it reac
 are the same node, that node is in a circle with it: these nodes are one component. Nodes of
 one component always learn the same two names, so links between nodes with different names
 can be cut, and the search goes on in the pieces that are left, all at once.
+
+The search works on numbers that are in the order of the names: they are smaller to send and
+faster to compare. The names are put back at the end.
 """
 
 from __future__ import annotations
@@ -50,6 +53,14 @@ def _least_names(links: DataFrame) -> DataFrame:
     return names
 
 
+def _numbered(links: DataFrame, folder: str) -> DataFrame:
+    """``name, node``: a number for every node with a link, ascending with the name; stored, so that it stays the same."""
+    names = links.select(F.col("src").alias("name")).union(links.select("dst")).distinct()
+    # Numbers ascend within a partition and from one to the next, and so do sorted names.
+    names.orderBy("name").withColumn("node", F.monotonically_increasing_id()).write.parquet(folder)
+    return links.sparkSession.read.schema("name string, node long").parquet(folder)
+
+
 def strong_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node, component, size`` for all ``nodes`` and links ``src, dst``; ``component`` is its least node.
 
@@ -60,10 +71,13 @@ def strong_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
     spark = links.sparkSession
     ensure_checkpoint_dir(spark)
     run = new_run_dir(spark, "strong_components")
-    rest, cut = links.filter("src <> dst").select("src", "dst").distinct(), 0
+    named = links.filter("src <> dst").select("src", "dst").distinct()
+    numbers = _numbered(named, f"{run}/numbers")
+    starts, ends = (numbers.select(F.col("name").alias(end), F.col("node").alias(f"{end}_node")) for end in ("src", "dst"))
+    rest, cut = named.join(starts, "src").join(ends, "dst").select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst")), 0
     while True:
         rest.write.parquet(f"{run}/links/{cut}")
-        rest = spark.read.schema("src string, dst string").parquet(f"{run}/links/{cut}")
+        rest = spark.read.schema("src long, dst long").parquet(f"{run}/links/{cut}")
         if rest.isEmpty():
             break
         names = _least_names(rest)
@@ -73,8 +87,10 @@ def strong_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
         ends = [open_names.select(F.col("node").alias(end), F.col("names").alias(f"{end}_names")) for end in ("src", "dst")]
         rest = rest.join(ends[0], "src").join(ends[1], "dst").filter("src_names = dst_names").select("src", "dst")
         cut += 1
-    schema = "node string, component string, cut int"
+    schema = "node long, component long, cut int"
     found = spark.read.schema(schema).parquet(f"{run}/found") if cut else spark.createDataFrame([], schema)
-    everyone = nodes.select("node").distinct().join(found.drop("cut"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = numbers.select(F.col("node").alias("component"), F.col("name").alias("least"))
+    found = found.join(numbers, "node").join(least, "component").select(F.col("name").alias("node"), F.col("least").alias("component"))
+    everyone = nodes.select("node").distinct().join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = everyone.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return everyone.join(sizes, "component").select("node", "component", "size")

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from tessera.operators import linalg, phrases
-from tessera.operators.strong_components import strong_components
+from tessera.operators.strong_components import _numbered, strong_components
 from tessera.plans import phrase_jobs
 
 LINES = [
@@ -95,3 +95,11 @@ def test_gram_matrix_with_long_rows(spark, cells_per_block):
     frame = spark.createDataFrame(cells, "i long, j long, value long")
     found = {(r["j"], r["k"]): r["value"] for r in linalg.gram_matrix(frame, cells_per_block).collect()}
     assert found == expected
+
+
+def test_numbers_of_nodes_follow_their_names(spark, tmp_path):
+    names = ["b", "a", "B", "é", "\U0001f600", "\uffee", "ab", "a b"]
+    links = spark.createDataFrame(list(zip(names, names[1:] + names[:1], strict=True)), "src string, dst string").repartition(4)
+    numbered = _numbered(links, f"{tmp_path}/numbers").orderBy("node").collect()
+    assert [r["name"] for r in numbered] == sorted(names)
+    assert {r["component"] for r in strong_components(links, links.select(links.src.alias("node"))).collect()} == {"B"}
