@@ -2,21 +2,30 @@
 
 Sorting all suffixes of a corpus is out of reach for one task, and almost none of them repeat.
 So passages that can hold a repeat are singled out first. Every ``length``-byte window has a
-least gram (by hash) of GRAM bytes; equal windows have equal least grams. Neighbouring windows
-with one least gram form a run. A run whose gram occurs in no other place holds no repeat, and
-one whose whole text occurs again is a repeat throughout. What is left are runs that share the
-gram but not the text: where copies begin, end or differ.
-
-The texts of those runs meet in one task per gram. Each is cut to the part that it shares with
-others around the gram, equal parts are taken once, and a suffix array over the rest shows
-exactly which windows occur twice.
+least gram (by hash) of GRAM bytes; equal windows have equal least grams at the same place.
+Neighbouring windows whose least gram is the same bytes of the text form a run. A run whose gram
+occurs in no other run holds no repeat, and one whose whole text occurs again is a repeat
+throughout. What is left are runs that share the gram but not the text: where copies begin, end
+or differ.
+
+The texts of those runs meet by gram. Each is cut to the part that it shares with others around
+the gram, equal parts are taken once, and a suffix array over the rest shows exactly which
+windows occur twice.
+
+A common phrase can be the gram of any number of different runs, more than one task can hold.
+Such runs are cut into blocks of neighbouring windows, which meet by all the bytes that the
+windows of a block have in common. Blocks that are still too many are cut into single windows,
+which are equal or not. So no suffix array covers more than MOST_TEXTS passages.
 """
 
 from __future__ import annotations
 
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
+from itertools import groupby
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +38,15 @@ from tessera.llm.texts import BYTE_VALUES, GOLDEN, Texts, add_text_columns, cove
 
 GRAM = 32
 SLICE = 1 << 19
+#: Different passages around the same bytes that one suffix array may cover.
+MOST_TEXTS = 256
+#: Stands for the bytes that all passages of a group share; UTF-8 has no such byte.
+CORE = b"\xff"
 #: Inverse of GOLDEN modulo 2^64.
 INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 SPANS = "id long, low int, high int"
+#: ``sides`` is the text from ``low`` to ``high`` with CORE, at ``at``, for the bytes that the group ``gram`` shares.
+PASSAGES = "gram long, at int, sides binary, " + SPANS
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
@@ -63,69 +78,67 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def window_runs(part: Texts, length: int) -> tuple[np.ndarray, ...]:
-    """Least gram, hash of the text, first byte and end of every run of windows.
-
-    The last array tells which runs may hold their gram twice, as text with a short period does.
-    """
+    """Least gram, hash of the text, first byte and end of every run of windows."""
     n, width = len(part.data), length - GRAM + 1
     if n < length:
-        return *[np.zeros(0, np.uint64)] * 2, *[np.zeros(0, np.int64)] * 2, np.zeros(0, bool)
+        return *[np.zeros(0, np.uint64)] * 2, *[np.zeros(0, np.int64)] * 2
     hasher = SpanHasher(part.data)
     grams = hasher(np.arange(n - GRAM + 1), np.arange(GRAM, n + 1))
     least = _sliding_least(grams, width)
     ends = np.repeat(part.offsets[1:], np.diff(part.offsets))[: len(least)]
     start = np.flatnonzero(np.arange(len(least)) + length <= ends)
-    new = np.append(True, (least[start[1:]] != least[start[:-1]]) | (np.diff(start) > 1)) if len(start) else np.zeros(0, bool)
+    left = grams[start[:-1]] == least[start[:-1]]  # the next window begins behind this one's least gram
+    new = np.append(True, left | (least[start[1:]] != least[start[:-1]]) | (np.diff(start) > 1)) if len(start) else np.zeros(0, bool)
     first = start[new]
     last = start[np.append(np.flatnonzero(new)[1:], len(start)) - 1] if len(start) else first
-    inside = np.zeros(len(least) + 2 * (width - 1), np.uint64)
-    inside[start + width - 1] = least[start]
-    chosen = np.flatnonzero(grams == ~_sliding_least(~inside, width))
-    order = chosen[np.argsort(grams[chosen], kind="stable")]
-    twins = (grams[order[1:]] == grams[order[:-1]]) & (np.diff(order) < 2 * width)
-    twice = np.isin(least[first], grams[order[1:][twins]])
-    return least[first], hasher(first, last + length), first, last + length, twice
+    return least[first], hasher(first, last + length), first, last + length
 
 
 def _find_runs(texts: DataFrame, length: int) -> DataFrame:
-    """All runs of (id, text). Those repeated within a slice come without a gram, but for the first."""
+    """All runs of (id, text), once per slice. The bytes of their copies within a slice come without a gram."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for low, high, part in slices(texts_of(batch.column(1)), SLICE):
-                gram, whole, first, last, twice = window_runs(part, length)
-                _, open_, back, times = np.unique(mix(gram) + whole, return_index=True, return_inverse=True, return_counts=True)
-                settled = np.ones(len(gram), bool)
-                settled[open_] = False
+                gram, whole, first, last = window_runs(part, length)
+                _, open_, times = np.unique(mix(gram) + whole, return_index=True, return_counts=True)
+                again = np.ones(len(gram), bool)
+                again[open_] = False
+                settled = runs(covered(len(part.data), first[again], last[again]), part)
+                first, last = (np.concatenate(pair) for pair in zip((first[open_], last[open_]), settled, strict=True))
                 text = np.searchsorted(part.offsets, first, "right") - 1
-                begin = part.offsets[text]
+                begin, none = part.offsets[text], len(settled[0])
+                hashes = [pa.concat_arrays([pa.array(x[open_].view(np.int64)), pa.nulls(none, pa.int64())]) for x in (gram, whole)]
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "gram": pa.array(gram.view(np.int64), pa.int64(), mask=settled),
-                        "whole": pa.array(whole.view(np.int64)),
-                        "times": pa.array(times[back], pa.int32()),
-                        "twice": pa.array(twice),
+                        "gram": hashes[0],
+                        "whole": hashes[1],
+                        "times": pa.array(np.append(times, np.ones(none, np.int64)), pa.int32()),
                         "id": pa.array(ids[low:high][text], pa.int64()),
                         "low": pa.array(first - begin, pa.int32()),
                         "high": pa.array(last - begin, pa.int32()),
                     }
                 )
 
-    return texts.mapInArrow(find, "gram long, whole long, times int, twice boolean, " + SPANS)
+    return texts.mapInArrow(find, "gram long, whole long, times int, " + SPANS)
 
 
-def _lines_up(passages: list[bytes], gram: bytes) -> bool:
-    """Whether ``gram`` occurs only once in each passage."""
-    return all(p.find(gram, p.find(gram) + 1) < 0 for p in passages)
+def _count_texts(found: DataFrame, whole: str, times: str) -> DataFrame:
+    """Add the ``copies`` of each text, its number ``nth`` among them and the different ``texts`` of its gram.
+
+    Rows that are alone with their gram are left out.
+    """
+    counted = found.selectExpr("*", f"row_number() over (partition by gram, {whole} order by id, low) as nth")
+    counted = counted.selectExpr("*", f"sum({times}) over (partition by gram, {whole}) as copies")
+    return counted.selectExpr("*", "sum(int(nth = 1)) over (partition by gram) as texts").filter("copies > 1 or texts > 1")
 
 
-def _shared_parts(passages: list[bytes], gram: bytes) -> list[tuple[int, int]]:
-    """The part of each passage around ``gram`` that some other passage shares on each side.
+def _shared_parts(passages: list[bytes], at: list[int]) -> list[tuple[int, int]]:
+    """The part of each passage around its place ``at`` that some other passage shares on each side.
 
-    A repeated window that holds the gram lies within.
+    A repeated window that holds the place lies within.
     """
-    at = [p.find(gram) for p in passages]
     shared = []
     for sides in ([p[:i][::-1] for p, i in zip(passages, at, strict=True)], [p[i:] for p, i in zip(passages, at, strict=True)]):
         order = sorted(range(len(sides)), key=sides.__getitem__)
@@ -160,21 +173,19 @@ def repeated_starts(passages: list[bytes], length: int) -> list[list[int]]:
 
 
 def _compare_group(rows: list[dict], length: int) -> Iterator[tuple[int, int, int]]:
-    """Spans of repeats in the runs of one gram; only one run per whole text is given."""
-    passages = [row["passage"] for row in rows]
-    grams = [row["at"] for row in rows]
-    gram = passages[0][grams[0] : grams[0] + GRAM]
-    parts, single = defaultdict(list), _lines_up(passages, gram)
-    shared = _shared_parts(passages, gram) if single else [(0, len(p)) for p in passages]
-    for row, (low, high) in zip(rows, shared, strict=True):
-        if high - low >= length:
-            parts[row["passage"][low:high]].append((row["id"], row["low"] + low))
+    """Spans of repeats in the passages of one gram."""
+    passages = [row["sides"] for row in rows]
+    hidden = rows[0]["high"] - rows[0]["low"] - len(passages[0])
+    parts = defaultdict(list)
+    for row, (low, high) in zip(rows, _shared_parts(passages, [row["at"] for row in rows]), strict=True):
+        if high - low >= length - hidden:
+            parts[row["sides"][low:high]].append((row["id"], row["low"] + low))
     alone = list(parts)
-    starts = repeated_starts(alone, length) if len(alone) > 1 or not single else [[] for _ in alone]
+    starts = repeated_starts(alone, length - hidden) if len(alone) > 1 else [[] for _ in alone]
     for part, own in zip(alone, starts, strict=True):
         for doc, begin in parts[part]:
             if len(parts[part]) > 1:
-                yield doc, begin, begin + len(part)
+                yield doc, begin, begin + len(part) + hidden
             else:
                 for at in own:
                     yield doc, begin + at, begin + at + length
@@ -199,50 +210,102 @@ def _merged(spans: Iterator[tuple[int, int, int]]) -> list[tuple[int, int, int]]
     return [tuple(span) for span in merged]
 
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """(id, low, high): byte spans of (id, text) that windows occurring twice cover; may overlap."""
-    found = stored(_find_runs(texts, length), "passage-runs")
-    dealt = found.filter("gram is not null").repartition("gram")
-    counted = dealt.selectExpr(
-        "*",
-        "sum(times) over (partition by gram, whole) as copies",
-        "twice or min(whole) over (partition by gram) < max(whole) over (partition by gram) as differs",
-        "row_number() over (partition by gram, whole order by id, low) as nth",
-    ).filter("copies > 1 or differs")
-    counted = stored(counted, "passage-candidates")
-    settled = found.filter("gram is null").select("id", "low", "high")
-    settled = settled.union(counted.filter("copies > 1").select("id", "low", "high"))
+def _batch(rows: list[tuple], columns: str) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    fields = [column.split() for column in columns.split(", ")]
+    values = zip(*rows, strict=True) if rows else [()] * len(fields)
+    return pa.RecordBatch.from_pydict({name: pa.array(x, kinds[kind]) for (name, kind), x in zip(fields, values, strict=True)})
 
-    wanted = counted.filter("differs and nth = 1").groupBy("id").agg(F.flatten(F.collect_list(F.array("low", "high"))).alias("wanted"))
-    wanted = stored(wanted, "passage-wanted")
-    total = wanted.agg(F.sum(F.size("wanted") / 2)).first()[0] or 0
+
+def _cut_passages(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """The texts of the ``wanted`` runs (low, high, texts of the gram) of each id."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["gram", "id", "low", "at", "passage"]
-        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
         for batch in batches:
             for doc, text, own in zip(*(batch.column(c) for c in ("id", "text", "wanted")), strict=True):
-                data, own, rows = np.frombuffer(text.as_buffer(), np.uint8), own.values.to_numpy(), []
-                for low, high in own.reshape(-1, 2):
+                data, rows = np.frombuffer(text.as_buffer(), np.uint8), []
+                for low, high, others in own.values.to_numpy().reshape(-1, 3).tolist():
+                    if high > len(data):  # a run of another text with this id
+                        continue
                     gram, at = _least_gram(data[low:high])
-                    rows.append((gram, doc.as_py(), low, at, data[low:high].tobytes()))
-                columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
-
-    def compare(table: pa.Table) -> pa.Table:
-        groups = defaultdict(list)
-        for row in table.to_pylist():
-            groups[row["gram"]].append(row)
-        spans = _merged(span for rows in groups.values() for span in _compare_group(rows, length))
-        columns = list(zip(*spans, strict=True)) or [(), (), ()]
-        kinds = [pa.int64(), pa.int32(), pa.int32()]
-        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["id", "low", "high"])
-
-    passages = texts.join(broadcast_if_small(wanted), "id").select("id", "text", "wanted")
-    passages = passages.mapInArrow(cut, "gram long, id long, low int, at int, passage binary")
-    parts = int(total) // 5_000 + 1
-    compared = passages.groupBy(F.pmod("gram", F.lit(parts)).alias("part")).applyInArrow(compare, SPANS)
-    return settled.union(compared)
+                    if low + at + length >= high and at <= length - GRAM:
+                        sides = data[low : low + at].tobytes() + CORE + data[low + at + GRAM : high].tobytes()
+                        rows.append((gram, at, sides, doc.as_py(), low, high, others))
+                yield _batch(rows, PASSAGES + ", texts int")
+
+    return texts.join(broadcast_if_small(wanted), "id").select("id", "text", "wanted").mapInArrow(cut, PASSAGES + ", texts int")
+
+
+def window_blocks(row: dict, length: int, size: int) -> Iterator[tuple]:
+    """Cut a passage into blocks of ``size`` neighbouring windows; the bytes that all of them hold are the new gram.
+
+    Blocks are counted from the old gram on, so equal windows are in equal blocks. The last two may overlap.
+    """
+    at, sides, low = row["at"], row["sides"], row["low"]
+    width = length - (row["high"] - low - len(sides))
+    for end in range(size, width + size, size):
+        most = min(end, width) - 1  # bytes that a window of the block has before the old gram
+        least = most - size + 1
+        fewest, longest = max(least, at + width - len(sides)), min(most, at)
+        if fewest <= longest:
+            begin, stop = at - least, at - most + width
+            gram = blake2b(row["gram"].to_bytes(8, "big", signed=True) + sides[begin:stop], digest_size=8).digest()
+            around = sides[at - longest : begin] + CORE + sides[stop : at - fewest + width]
+            first = low + at - longest
+            yield int.from_bytes(gram, "big", signed=True), longest - least, around, row["id"], first, first + length + longest - fewest
+
+
+def _cut_blocks(length: int, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 1_000):
+                rows = batch.slice(start, 1_000).to_pylist()
+                yield _batch([block for row in rows for block in window_blocks(row, length, size)], PASSAGES)
+
+    return cut
+
+
+def find_passages(texts: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of (id, text) that are known to repeat, and passages that suffix arrays have to compare by ``gram``."""
+    found = stored(_find_runs(texts, length), "passage-runs")
+    counted = _count_texts(found.filter("gram is not null").repartition("gram"), "whole", "times")
+    counted = stored(counted, "passage-candidates")
+    settled = found.filter("gram is null").select("id", "low", "high")
+    settled = settled.union(counted.filter("copies > 1").select("id", "low", "high"))
+
+    wanted = counted.filter("texts > 1 and nth = 1").withColumn("texts", F.expr(f"int(least(texts, {MOST_TEXTS + 1}))"))
+    wanted = wanted.groupBy("id").agg(F.flatten(F.collect_list(F.array("low", "high", "texts"))).alias("wanted"))
+    passages = stored(_cut_passages(texts, stored(wanted, "passage-wanted"), length), "passages")
+    columns = [c for c in passages.columns if c != "texts"]
+    few = passages.filter(f"texts <= {MOST_TEXTS}").select(columns)
+    for size in (isqrt(length - GRAM + 1), 1):
+        many = passages.filter(f"texts > {MOST_TEXTS}").select(columns)
+        if many.isEmpty():
+            break
+        blocks = _count_texts(many.mapInArrow(_cut_blocks(length, size), PASSAGES), "sides", "1")
+        blocks = stored(blocks, "passage-blocks")
+        settled = settled.union(blocks.filter("copies > 1").select("id", "low", "high"))
+        passages = blocks.filter("texts > 1 and nth = 1")
+        few = few.union(passages.filter(f"texts <= {MOST_TEXTS}").select(columns))
+    return settled, few
+
+
+def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+    """(id, low, high): byte spans of (id, text) that windows occurring twice cover; may overlap."""
+    settled, passages = find_passages(texts, length)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spans: list[tuple[int, int, int]] = []
+        rows = (row for batch in batches for start in range(0, len(batch), 1_000) for row in batch.slice(start, 1_000).to_pylist())
+        for _, group in groupby(rows, lambda row: row["gram"]):
+            spans.extend(_compare_group(list(group), length))
+            if len(spans) > 100_000:
+                yield _batch(_merged(spans), SPANS)
+                spans = []
+        yield _batch(_merged(spans), SPANS)
+
+    parts = passages.count() // 5_000 + 1
+    return settled.union(passages.repartition(parts, "gram").sortWithinPartitions("gram").mapInArrow(compare, SPANS))
 
 
 def drop_repeated_bytes(
