@@ -259,15 +259,17 @@ def link_similar(
     base = prefixes.select("node", "n", "typical", F.posexplode(prefix).alias("place", "token"))
     ends = base.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     shared = stored(base.join(ends.filter("low < high").select("token"), "token"), "similar-shared")
-    centre = shared.groupBy("token").agg(F.max(F.struct("typical", "node", "n", "place")).alias("centre"))
+    centre = shared.groupBy("token").agg(F.max(F.struct("typical", "node", "n", "place")).alias("centre"), F.count("*").alias("rows"))
+    others = stored(shared.drop("typical").join(centre, "token").filter("node <> centre.node"), "similar-others")
 
-    to_centre = shared.join(centre, "token").select(F.struct("node", "n", "place").alias("a"), F.col("centre").alias("b"))
+    to_centre = others.select(F.struct("node", "n", "place").alias("a"), F.col("centre").alias("b"))
     pairs = to_centre.filter(_can_match("a", "b", percent)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     links = _verified(pairs, prefixes, nodes, texts, shingle, percent)
 
     known = connected_components(links).withColumnsRenamed({"node": "doc", "component": "group"})
     grouped = nodes.join(known, "doc", "left").select("node", F.coalesce("group", "doc").alias("group"))
-    placed = shared.drop("typical").join(grouped, "node")
+    # The centre has met all others of its shingle, so new pairs need two of them.
+    placed = others.filter("rows > 2").select("token", "node", "n", "place").join(grouped, "node")
     placed = stored(placed.distinct(), "similar-placed")
     pairs = _unconnected_pairs(placed, prefixes, percent)
     links = links.union(_verified(pairs, prefixes, nodes, texts, shingle, percent))

@@ -40,3 +40,41 @@ def test_common_paragraphs_give_few_candidates(spark, monkeypatch, documents):
         equal[own].append(i)
     assert found == {i: equal[own][0] for i, own in enumerate(chosen)}
     assert pairs[1] <= documents // 10
+
+
+def test_links_are_those_of_all_pairs(spark):
+    rng = random.Random(7)
+    paragraphs = [[f"w{rng.randrange(900)}" for _ in range(30)] for _ in range(12)]
+    texts = []
+    for _ in range(150):
+        words = [w for p in sorted(rng.sample(range(12), rng.randint(1, 4))) for w in paragraphs[p]]
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(len(words))] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    texts += [texts[0], texts[5], None, "", "two words", "two words"]
+
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(max(1, len(t.split()) - 4))} if t else set() for t in texts]
+    least = list(range(len(texts)))
+    for a, b in ((a, b) for b in range(len(texts)) for a in range(b)):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((least[a], least[b]))
+            least = [low if x == high else x for x in least]
+
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame([*rows, *rows[:20], (None, texts[0])], "doc_id long, text string").repartition(5)
+    found = jaccard_join.link_similar(docs).collect()
+    assert len(found) == len(rows) + 21
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {*enumerate(least), (None, None)}
+
+
+def test_shingles_of_two_texts_are_compared_once(spark, monkeypatch):
+    words = [[f"d{i}w{k}" for k in range(60)] for i in range(40)]
+    # Neighbours have 48 of 64 shingles in common, too few to be similar.
+    texts = [" ".join(own[:8] + words[i - i % 2][8:]) for i, own in enumerate(words)]
+    again = []
+    pairs = jaccard_join._unconnected_pairs
+    monkeypatch.setattr(jaccard_join, "_unconnected_pairs", lambda placed, *rest: again.append(placed.count()) or pairs(placed, *rest))
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r["doc_id"] == r["component_id"] for r in jaccard_join.link_similar(docs).collect())
+    assert again == [0]
