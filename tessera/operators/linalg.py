gram_matrix_job: form the products of all column pairs once, not twice

Symptom: The job shuffled many times the size of the matrix text it reads.
Evidence: The half below the diagonal was a union of the half above it; the optimizer pushed its filter down, so the matrix was joined with itself and summed a second time, and the text was parsed twice.
Fix: Each summed pair gives its mirrored row directly, and counting the cells of a row uses the same sums as the products.
Effect: at 1 GB of input CPU 381 -> 318 s, shuffle 1.35 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.03 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 537 -> 419 MB; at 6 GB of input CPU 1970 -> 1239 s, shuffle 7.85 -> 4.57 GB, spill 6.10 -> 3.23 GB, read 0.40 -> 0.20 GB, longest task 44 -> 43 s, peak JVM execution memory of a task 2483 -> 1309 MB; with hot keys, at 1 GB of input CPU 384 -> 287 s, shuffle 1.35 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.03 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 537 -> 419 MB.

@@ -58,7 +58,8 @@ def gram_matrix(cells: DataFrame, cells_per_block: int = 2_000) -> DataFrame:
     products with ``j <= k`` are formed; the rest follows by symmetry.
     """
     summed = summed_cells(cells)
-    lengths = summed.groupBy("i").agg(F.ceil(F.count(F.lit(1)) / F.lit(cells_per_block)).cast("int").alias("_groups"))
+    # Counting values, not rows, keeps the sums needed here too, so both uses share one aggregation.
+    lengths = summed.groupBy("i").agg(F.ceil(F.count("value") / F.lit(cells_per_block)).cast("int").alias("_groups"))
     dealt = summed.join(lengths.filter("_groups > 1"), "i", "left").withColumn("_groups", F.coalesce("_groups", F.lit(1)))
     own = F.pmod(F.xxhash64("j"), F.col("_groups")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("_groups") - 1))
@@ -66,5 +67,7 @@ def gram_matrix(cells: DataFrame, cells_per_block: int = 2_000) -> DataFrame:
     right = dealt.select("i", F.col("j").alias("k"), F.col("value").alias("_right"), own.alias("_b"), every.alias("_a"))
     products = left.join(right, ["i", "_a", "_b"]).filter("j <= k")
     upper = products.groupBy("j", "k").agg(F.sum(F.col("_left") * F.col("_right")).cast("long").alias("value"))
-    lower = upper.filter("j < k").select(F.col("k").alias("j"), F.col("j").alias("k"), "value")
-    return upper.unionByName(lower)
+    pair, mirrored = F.struct("j", "k"), F.struct(F.col("k").alias("j"), F.col("j").alias("k"))
+    # Both halves come from the same rows: a union would form all products once for each.
+    pairs = F.explode(F.when(F.col("j") < F.col("k"), F.array(pair, mirrored)).otherwise(F.array(pair)))
+    return upper.select(pairs.alias("_pair"), "value").select("_pair.j", "_pair.k", "value")

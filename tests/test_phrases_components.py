@@ -97,6 +97,13 @@ def test_gram_matrix_with_long_rows(spark, cells_per_block):
     assert found == expected
 
 
+def test_gram_matrix_forms_products_once(spark):
+    cells = spark.createDataFrame([(None, 1, 2), (0, None, 3), (0, 1, None), (0, 2, 4)], "i long, j long, value long")
+    gram = linalg.gram_matrix(cells)
+    assert {tuple(r) for r in gram.collect()} == {(1, 1, None), (1, 2, None), (2, 1, None), (2, 2, 16)}
+    assert gram._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 1
+
+
 def test_numbers_of_nodes_follow_their_names(spark, tmp_path):
     names = ["b", "a", "B", "é", "\U0001f600", "\uffee", "ab", "a b"]
     links = spark.createDataFrame(list(zip(names, names[1:] + names[:1], strict=True)), "src string, dst string").repartition(4)
