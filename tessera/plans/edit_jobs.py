@@ -99,11 +99,13 @@ def edit_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = edits.select(day.alias("day"), "user_name", "page_title", F.lit(1).alias("edits"), F.col("byte_diff").alias("net_bytes"))
     per_page = rows.groupBy("day", "user_name", "page_title").agg(*figures)
     keys = ["day", "user_name", "page_title"]
-    sets = [keys, ["day", "page_title"], ["user_name", "page_title"], ["page_title"]]
+    # A page has one row per day and user, so that level counts rows; the others have to merge pages first.
+    sets = [["day", "user_name"], ["day", "page_title"], ["user_name", "page_title"], ["page_title"]]
     # Bit 2 of the grouping id is set where the day is summed up, bit 1 where the user is.
-    levels = per_page.groupingSets([[F.col(c) for c in s] for s in sets], *keys).agg(F.grouping_id().alias("_set"), *figures)
+    levels = per_page.groupingSets([[F.col(c) for c in s] for s in sets], *keys).agg(F.grouping_id().alias("_set"), *figures, F.count(F.lit(1)).alias("_rows"))
     level = F.element_at(F.array(*map(F.lit, ["day_user", "day", "user", "total"])), (F.shiftright("_set", 1) + 1).cast("int"))
-    counted = levels.select(level.alias("level"), "day", "user_name", "edits", "net_bytes", F.lit(1).alias("pages"))
+    pages = F.when(level == "day_user", F.col("_rows")).otherwise(F.lit(1))
+    counted = levels.select(level.alias("level"), "day", "user_name", "edits", "net_bytes", pages.alias("pages"))
     # Without any edit there is still a total, of zeros.
     nothing = spark.sql("SELECT 'total' AS level, CAST(NULL AS DATE) AS day, CAST(NULL AS STRING) AS user_name, 0L AS edits, 0L AS net_bytes, 0 AS pages")
     return counted.unionByName(nothing).groupBy("level", "day", "user_name").agg(*figures, F.sum("pages").alias("pages"))

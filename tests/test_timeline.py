@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
@@ -62,6 +63,23 @@ def test_totals_without_edits(spark, table_dir):
     assert [tuple(r) for r in edit_jobs.edit_totals_job(spark, folder).collect()] == [("total", None, None, 0, 0, 0)]
 
 
+def test_totals_count_pages_of_a_day_and_user_without_merging_them(spark, table_dir):
+    one, two = dt.datetime(2026, 3, 1, 10), dt.datetime(2026, 3, 2, 10)
+    rows = [(1, one, "A", "P", 1), (1, one, "A", "P", 1), (2, one, "A", "P", 2), (3, one, "A", None, 4), (4, two, "A", "P", None), (5, two, None, "Q", 8), (6, None, "A", "Q", 16)]
+    folder = table_dir(edit_events=(rows, "event_id long, ts timestamp, user_name string, page_title string, byte_diff long"))
+    totals = edit_jobs.edit_totals_job(spark, folder)
+    first, second = one.date(), two.date()
+    assert {tuple(r) for r in totals.collect()} == {
+        ("day_user", first, "A", 3, 7, 2), ("day_user", second, "A", 1, None, 1), ("day_user", second, None, 1, 8, 1), ("day_user", None, "A", 1, 16, 1),
+        ("day", first, None, 3, 7, 2), ("day", second, None, 2, 8, 2), ("day", None, None, 1, 16, 1),
+        ("user", None, "A", 5, 23, 3), ("user", None, None, 1, 8, 1), ("total", None, None, 6, 31, 3),
+    }
+    # Every level sums up the day, the user or the page before its rows are exchanged.
+    expand = next(line for line in totals._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line)
+    copies = re.findall(r"\[([^\[\]]+)\]", expand)[:4]
+    assert len(copies) == 4 and all("null" in copy for copy in copies)
+
+
 def test_editors_of_a_period_come_from_hourly_summaries(spark, sf_small, tmp_path):
     edit_jobs.store_page_editors(spark, sf_small, f"{tmp_path}/summaries")
     edits = spark.read.parquet(f"{sf_small}/edit_events.parquet").filter("user_name is not null").select("page_title", "user_name", "ts").collect()
